@@ -158,34 +158,63 @@ def eviction_time(progress: Progress, lateness: str = config.LATENESS) -> Column
     return _ts(progress.prefix_max_before_last) - F.expr(f"INTERVAL {lateness}")
 
 
-def running_window_updates(kept: DataFrame) -> DataFrame:
+WINDOW_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("vehicle_id", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("speed_sum", T.DoubleType()),
+        T.StructField("temp_max", T.DoubleType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+WINDOW_KEY = ["vehicle_id", "window_start", "window_end"]
+
+
+def window_partials(kept: DataFrame) -> DataFrame:
+    """Mergeable partial metrics per window and micro-batch: speed sum, highest
+    temperature and row count. One map-side-combined aggregation."""
+    return kept.groupBy(*WINDOW_KEY, "batch_index").agg(
+        F.sum(F.col("speed_kmph").cast("double")).alias("speed_sum"),
+        F.max(F.col("engine_temp_c").cast("double")).alias("temp_max"),
+        F.count(F.lit(1)).alias("n"),
+    )
+
+
+def with_prior_state(partials: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """Partials plus the carried totals of still-open windows, as batch index -1."""
+    if prior is None:
+        return partials
+    carried = prior.select(*WINDOW_KEY, F.lit(-1).cast("bigint").alias("batch_index"), "speed_sum", "temp_max", "n")
+    return partials.unionByName(carried)
+
+
+def running_window_updates(partials: DataFrame) -> DataFrame:
     """Per micro-batch and window it touched: the window's metrics over its kept
     rows in all batches up to and including that one.
 
-    Partial sums per (window, batch) come from one aggregation; the running
-    totals are a window function partitioned by the gold key, so each window's
-    history is processed in its own partition.
+    The running totals are a window function partitioned by the gold key, so
+    each window's history is processed on its own; carried rows (index -1)
+    feed the totals but are not emitted.
     """
-    per_batch = kept.groupBy("vehicle_id", "window_start", "window_end", "batch_index").agg(
-        F.sum(F.col("speed_kmph").cast("double")).alias("_speed_sum"),
-        F.max(F.col("engine_temp_c").cast("double")).alias("_temp_max"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    w = (
-        Window.partitionBy("vehicle_id", "window_start", "window_end")
-        .orderBy("batch_index")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    running = per_batch.select(
+    w = Window.partitionBy(*WINDOW_KEY).orderBy("batch_index").rowsBetween(Window.unboundedPreceding, 0)
+    running = partials.select(
         "batch_index",
-        "vehicle_id",
-        "window_start",
-        "window_end",
-        (F.sum("_speed_sum").over(w) / F.sum("_n").over(w)).alias("avg_speed"),
-        F.max("_temp_max").over(w).alias("max_engine_temp"),
-        F.sum("_n").over(w).cast("bigint").alias("event_count"),
+        *WINDOW_KEY,
+        (F.sum("speed_sum").over(w) / F.sum("n").over(w)).alias("avg_speed"),
+        F.max("temp_max").over(w).alias("max_engine_temp"),
+        F.sum("n").over(w).cast("bigint").alias("event_count"),
+    )
+    return running.where(F.col("batch_index") >= 0)
+
+
+def window_totals(partials: DataFrame) -> DataFrame:
+    """Totals per window over all partials: the state carried to the next trigger."""
+    return partials.groupBy(*WINDOW_KEY).agg(
+        F.sum("speed_sum").alias("speed_sum"),
+        F.max("temp_max").alias("temp_max"),
+        F.sum("n").cast("bigint").alias("n"),
     )
-    return running
 
 
 def empty_cutoffs(spark: SparkSession) -> DataFrame:

@@ -136,3 +136,45 @@ def publish_snapshot(spark: SparkSession, name: str, path: str) -> None:
 
 def single_metric_tables(silver: DataFrame) -> dict[str, DataFrame]:
     return {m: single_metric(silver, m) for m in ("avg_speed", "max_engine_temp", "event_count")}
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+PARTITIONED_SILVER_SQL = "SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM silver_readings"
+
+
+def _upsert_sql(target: str, metric: str) -> str:
+    return f"""
+WITH src AS (SELECT vehicle_id, window_start, window_end, arg_max({metric}, batch_id) AS v
+             FROM gold_window_batches GROUP BY vehicle_id, window_start, window_end)
+SELECT coalesce(s.vehicle_id, t.vehicle_id) AS vehicle_id,
+  CASE WHEN s.vehicle_id IS NOT NULL THEN s.v ELSE t.{metric} END AS {metric},
+  coalesce(s.window_start, t.window_start) AS window_start, coalesce(s.window_end, t.window_end) AS window_end
+FROM {target} t FULL OUTER JOIN src s
+  ON t.vehicle_id = s.vehicle_id AND t.window_start = s.window_start AND t.window_end = s.window_end
+"""
+
+
+UPSERT_AVG_SPEED_SQL = _upsert_sql("gold_speed_5min", "avg_speed")
+UPSERT_MAX_ENGINE_TEMP_SQL = _upsert_sql("gold_engine_temp_5min", "max_engine_temp")
+UPSERT_EVENT_COUNT_SQL = _upsert_sql("gold_event_count_5min", "event_count")
+
+COMPACTED_SNAPSHOT_SQL = """
+WITH k AS (
+  SELECT vehicle_id, window_start, window_end FROM gold_speed_5min
+  UNION SELECT vehicle_id, window_start, window_end FROM gold_engine_temp_5min
+  UNION SELECT vehicle_id, window_start, window_end FROM gold_event_count_5min
+  UNION SELECT vehicle_id, window_start, window_end FROM gold_window_batches),
+b AS (SELECT vehicle_id, window_start, window_end, arg_max(avg_speed, batch_id) AS a,
+        arg_max(max_engine_temp, batch_id) AS m, arg_max(event_count, batch_id) AS c
+      FROM gold_window_batches GROUP BY vehicle_id, window_start, window_end)
+SELECT k.vehicle_id, k.window_start, k.window_end,
+  CASE WHEN b.vehicle_id IS NOT NULL THEN b.a ELSE s.avg_speed END AS avg_speed,
+  CASE WHEN b.vehicle_id IS NOT NULL THEN b.m ELSE e.max_engine_temp END AS max_engine_temp,
+  CASE WHEN b.vehicle_id IS NOT NULL THEN b.c ELSE n.event_count END AS event_count
+FROM k
+LEFT JOIN b USING (vehicle_id, window_start, window_end)
+LEFT JOIN (SELECT DISTINCT * FROM gold_speed_5min) s USING (vehicle_id, window_start, window_end)
+LEFT JOIN (SELECT DISTINCT * FROM gold_engine_temp_5min) e USING (vehicle_id, window_start, window_end)
+LEFT JOIN (SELECT DISTINCT * FROM gold_event_count_5min) n USING (vehicle_id, window_start, window_end)
+"""

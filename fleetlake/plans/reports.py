@@ -99,3 +99,96 @@ def late_readings_report(spark: SparkSession, root: str) -> DataFrame:
     return windowed.where(late).withColumn("window_start", F.col("window.start")).select(
         "vehicle_id", "event_time", "ingestion_time", "batch_index", "window_start", "cutoff"
     )
+
+
+# Reference SQL (DuckDB dialect, over the tables registered under their names),
+# stating what the reports above return. Used by the test suite.
+
+_VALID = (
+    "vehicle_id IS NOT NULL AND event_time IS NOT NULL AND speed_kmph IS NOT NULL "
+    "AND engine_temp_c IS NOT NULL AND speed_kmph > 0 AND speed_kmph <= 250 "
+    "AND engine_temp_c BETWEEN 60 AND 120"
+)
+
+VALID_READINGS_SQL = f"""
+SELECT vehicle_id, producer_id, event_time, CAST(speed_kmph AS DOUBLE) AS speed_kmph,
+       CAST(engine_temp_c AS DOUBLE) AS engine_temp_c, fuel_level_pct, latitude, longitude, ingestion_time
+FROM bronze_readings WHERE {_VALID}
+"""
+
+REJECTED_READINGS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN vehicle_id IS NULL OR event_time IS NULL OR speed_kmph IS NULL OR engine_temp_c IS NULL THEN 'missing_field'
+    WHEN speed_kmph <= 0 OR speed_kmph > 250 THEN 'speed_out_of_range'
+    WHEN engine_temp_c < 60 OR engine_temp_c > 120 THEN 'temperature_out_of_range'
+  END AS reason FROM bronze_readings) WHERE reason IS NOT NULL
+"""
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'bronze' AS stage, count(*) AS row_count FROM bronze_readings
+UNION ALL SELECT 'required_fields', count(*) FROM bronze_readings
+  WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL AND speed_kmph IS NOT NULL AND engine_temp_c IS NOT NULL
+UNION ALL SELECT 'speed_range', count(*) FROM bronze_readings
+  WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL AND speed_kmph IS NOT NULL AND engine_temp_c IS NOT NULL
+  AND speed_kmph > 0 AND speed_kmph <= 250
+UNION ALL SELECT 'temperature_range', count(*) FROM bronze_readings WHERE {_VALID}
+UNION ALL SELECT 'deduplicated', count(*) FROM (SELECT DISTINCT vehicle_id, event_time FROM bronze_readings WHERE {_VALID})
+"""
+
+DERIVED_COLUMNS_SQL = f"""
+SELECT vehicle_id, producer_id, event_time, CAST(speed_kmph AS DOUBLE) AS speed_kmph,
+  round(CAST(speed_kmph AS DOUBLE) * 0.277778, 2) AS speed_mps, speed_kmph > 5 AS is_vehicle_moving,
+  CAST(engine_temp_c AS DOUBLE) AS engine_temp_c, engine_temp_c >= 100 AS is_engine_hot,
+  fuel_level_pct, latitude, longitude,
+  (latitude BETWEEN -90 AND 90) AND (longitude BETWEEN -180 AND 180) AS is_geo_valid,
+  ingestion_time, date_diff('second', event_time, ingestion_time) AS ingestion_delay_sec
+FROM bronze_readings WHERE {_VALID}
+"""
+
+WINDOW_METRICS_SQL = """
+SELECT vehicle_id, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+  time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end,
+  avg(speed_kmph) AS avg_speed, max(engine_temp_c) AS max_engine_temp, count(*) AS event_count
+FROM silver_readings GROUP BY 1, 2, 3
+"""
+
+AVG_SPEED_SQL = f"SELECT vehicle_id, avg_speed, window_start, window_end FROM ({WINDOW_METRICS_SQL})"
+MAX_ENGINE_TEMP_SQL = f"SELECT vehicle_id, max_engine_temp, window_start, window_end FROM ({WINDOW_METRICS_SQL})"
+EVENT_COUNT_SQL = f"SELECT vehicle_id, event_count, window_start, window_end FROM ({WINDOW_METRICS_SQL})"
+
+GEO_FLAGGED_SQL = """
+SELECT vehicle_id, event_time, latitude, longitude, is_geo_valid FROM silver_readings
+WHERE is_geo_valid IS NOT TRUE
+"""
+
+DUPLICATE_READINGS_SQL = f"""
+SELECT vehicle_id, event_time, count(*) AS row_count, count(DISTINCT ingestion_time) AS batches,
+  count(DISTINCT row(producer_id, speed_kmph, engine_temp_c, fuel_level_pct, latitude, longitude)) > 1 AS differing
+FROM bronze_readings WHERE {_VALID} GROUP BY vehicle_id, event_time HAVING count(*) >= 2
+"""
+
+LATEST_PER_WINDOW_SQL = """
+SELECT vehicle_id, window_start, window_end, arg_max(avg_speed, batch_id) AS avg_speed,
+  arg_max(max_engine_temp, batch_id) AS max_engine_temp, arg_max(event_count, batch_id) AS event_count
+FROM gold_window_batches GROUP BY vehicle_id, window_start, window_end
+"""
+
+# Micro-batches of silver in ingestion order, with each one's cutoff.
+SILVER_CUTOFFS_SQL = """
+SELECT ingestion_time, row_number() OVER w - 1 AS batch_index,
+  max(batch_max) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 10 MINUTE AS cutoff
+FROM (SELECT ingestion_time, max(event_time) AS batch_max FROM silver_readings GROUP BY ingestion_time)
+WINDOW w AS (ORDER BY ingestion_time)
+"""
+
+SILVER_WITH_CUTOFFS_SQL = f"""
+SELECT s.*, c.batch_index, c.cutoff, time_bucket(INTERVAL 5 MINUTE, s.event_time) AS window_start,
+  time_bucket(INTERVAL 5 MINUTE, s.event_time) + INTERVAL 5 MINUTE AS window_end
+FROM silver_readings s JOIN ({SILVER_CUTOFFS_SQL}) c USING (ingestion_time)
+"""
+
+LATE_READINGS_SQL = f"""
+SELECT vehicle_id, event_time, ingestion_time, batch_index, window_start, cutoff
+FROM ({SILVER_WITH_CUTOFFS_SQL}) WHERE window_end <= cutoff
+"""

@@ -154,3 +154,27 @@ def publish_live_views(spark: SparkSession, batches_location: str) -> DataFrame:
 def live_window_views(spark: SparkSession, root: str) -> DataFrame:
     """Current window metrics served straight from the per-batch gold output."""
     return publish_live_views(spark, tables(spark, root).path("gold_window_batches"))
+
+
+# Reference SQL (DuckDB dialect) stating what the views above return.
+
+
+def _view_reference(table: str, metric: str) -> str:
+    return f"""
+SELECT vehicle_id, {metric}, timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end,
+  CAST(date_diff('minute', date_trunc('minute', window_start), date_trunc('minute', window_end)) AS INTEGER) AS window_minutes
+FROM {table}
+"""
+
+
+SPEED_VIEW_SQL = _view_reference("gold_speed_5min", "avg_speed")
+ENGINE_TEMP_VIEW_SQL = _view_reference("gold_engine_temp_5min", "max_engine_temp")
+EVENT_COUNT_VIEW_SQL = _view_reference("gold_event_count_5min", "event_count")
+
+LIVE_WINDOW_METRICS_SQL = """
+SELECT vehicle_id, timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end,
+  arg_max(avg_speed, batch_id) AS avg_speed, arg_max(max_engine_temp, batch_id) AS max_engine_temp,
+  arg_max(event_count, batch_id) AS event_count,
+  CAST(date_diff('minute', date_trunc('minute', window_start), date_trunc('minute', window_end)) AS INTEGER) AS window_minutes
+FROM gold_window_batches GROUP BY vehicle_id, window_start, window_end
+"""

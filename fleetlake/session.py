@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,16 +38,20 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder this session writes to.
 
     Taken from the ``fleetlake.workspace`` setting, else from the cluster's
-    ``spark.checkpoint.dir``. There is deliberately no machine-local fallback:
-    on a cluster every executor must see the same folder.
+    ``spark.checkpoint.dir``. Only a local-mode session without either gets a
+    new temporary folder (set as its checkpoint folder); on a cluster every
+    executor must see the same folder, so there the setting is required.
     """
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or fleetlake.workspace) on the session"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder: set spark.checkpoint.dir (or fleetlake.workspace) on the session"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

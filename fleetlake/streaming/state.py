@@ -1,0 +1,77 @@
+"""State a stream carries from one trigger to the next, kept as small tables.
+
+For trigger N the job writes, in this order: its output, its keyed state
+(``keyed/<name>/trigger=N``), its micro-batch cutoffs, and last its progress
+row (``progress/trigger=N``). The progress row is the commit mark: a trigger
+that Spark replays after a failure finds it and skips, one that failed before
+it rewrites the same output. Keyed state holds only entries that can still
+change, so it stays as small as the lateness window, not the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from fleetlake.operators.lateness import Progress
+
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("batches", T.LongType()),
+        T.StructField("prefix_max_before_last", T.TimestampType()),
+        T.StructField("prefix_max_last", T.TimestampType()),
+        T.StructField("last_ingestion_time", T.TimestampType()),
+    ]
+)
+
+
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err)
+
+
+class TriggerState:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _progress_path(self, trigger: int) -> str:
+        return f"{self.path}/progress/trigger={trigger}"
+
+    def _keyed_path(self, name: str, trigger: int) -> str:
+        return f"{self.path}/keyed/{name}/trigger={trigger}"
+
+    def cutoffs_path(self, trigger: int) -> str:
+        return f"{self.path}/cutoffs/trigger={trigger}"
+
+    def committed(self, trigger: int) -> bool:
+        """Whether trigger N already wrote all of its output and state."""
+        try:
+            self.spark.read.schema(PROGRESS_SCHEMA).parquet(self._progress_path(trigger)).schema
+            return True
+        except Exception as err:
+            if _missing(err):
+                return False
+            raise
+
+    def progress(self, trigger: int) -> Progress:
+        """Progress after trigger N-1, the starting point of trigger N."""
+        if trigger == 0:
+            return Progress()
+        rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self._progress_path(trigger - 1)).collect()
+        r = rows[0]
+        return Progress(int(r["batches"]), r["prefix_max_before_last"], r["prefix_max_last"], r["last_ingestion_time"])
+
+    def keyed(self, name: str, trigger: int, schema: T.StructType) -> DataFrame | None:
+        """Keyed state after trigger N-1, or None before the first trigger."""
+        if trigger == 0:
+            return None
+        return self.spark.read.schema(schema).parquet(self._keyed_path(name, trigger - 1))
+
+    def save_keyed(self, name: str, trigger: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self._keyed_path(name, trigger))
+
+    def commit(self, trigger: int, progress: Progress) -> None:
+        row = [(progress.batches, progress.prefix_max_before_last, progress.prefix_max_last, progress.last_ingestion_time)]
+        self.spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self._progress_path(trigger)
+        )
