@@ -154,10 +154,17 @@ def progress_after(cutoffs: DataFrame, before: Progress | None = None) -> Progre
 
 def eviction_time(progress: Progress, lateness: str = config.LATENESS) -> Column:
     """State older than this can never change again: the next batch's cutoff is
-    at least the running maximum before the last batch, minus the lateness."""
+    at least the running maximum before the last batch, minus the lateness.
+    NULL while there is no such maximum yet."""
     return _ts(progress.prefix_max_before_last) - F.expr(f"INTERVAL {lateness}")
 
 
+def still_open(col: str, progress: Progress, lateness: str = config.LATENESS) -> Column:
+    """State entries to keep: newer than the eviction time, or all while it is unknown."""
+    evict = eviction_time(progress, lateness)
+    return evict.isNull() | (F.col(col) > evict)
+
+
 WINDOW_STATE_SCHEMA = T.StructType(
     [
         T.StructField("vehicle_id", T.StringType()),
