@@ -63,7 +63,10 @@ def window_metrics_one_pass(spark: SparkSession, root: str) -> DataFrame:
 
 def avg_speed_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Mean speed per window straight from raw bronze: validate, deduplicate, window."""
-    bronze = tables(spark, root).read("bronze_readings")
+    # Only the columns the rules, the key, the survivor choice and the metric need.
+    bronze = tables(spark, root).read("bronze_readings").select(
+        "vehicle_id", "event_time", "speed_kmph", "engine_temp_c", "ingestion_time"
+    )
     return single_metric(keep_earliest(validate(bronze)), "avg_speed")
 
 
