@@ -12,10 +12,25 @@ from pyspark.sql import SparkSession
 WORKSPACE_CONF = "fleetlake.workspace"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetlake") -> SparkSession:
-    """A session configured the way the pipeline expects: UTC, AQE on, no web UI."""
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "fleetlake",
+    rocksdb_state: bool = False,
+) -> SparkSession:
+    """A session configured the way the pipeline expects: UTC, AQE on, no web UI.
+
+    ``rocksdb_state`` keeps streaming state in RocksDB, off the JVM heap, for
+    deduplication and aggregation state larger than executor memory.
+    """
+    builder = SparkSession.builder.master(master)
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -75,3 +75,12 @@ class TableRoot:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(self.root)
+
+
+def read_bus_stream(spark: SparkSession, fmt: str, options: dict[str, str], payload_column: str = "value") -> DataFrame:
+    """A message-bus stream (for example ``kafka``, where its connector is on the
+    classpath) with the payload renamed to ``body``, the column bronze parses.
+    Source options such as starting offsets or data-loss handling go here, on
+    the reader."""
+    raw = spark.readStream.format(fmt).options(**options).load()
+    return raw.withColumnRenamed(payload_column, "body")

@@ -25,6 +25,10 @@ from fleetlake.streaming.runner import (
 )
 
 
+# Name under which the silver stream reports its progress.
+SILVER_QUERY_NAME = "silver_vehicle_stream"
+
+
 class Layout:
     """Where one run of the pipeline keeps its tables, state and checkpoints."""
 
@@ -52,7 +56,7 @@ def run_bronze(spark: SparkSession, messages: DataFrame, layout: Layout) -> None
 
 def run_silver(spark: SparkSession, bronze: DataFrame, layout: Layout, max_ahead: str | None = None, after_write=None) -> None:
     handler = SilverIncrement(layout.silver, layout.state("silver"), config.LATENESS, max_ahead, after_write)
-    await_drained(start_foreach(bronze, handler, layout.checkpoint("silver")))
+    await_drained(start_foreach(bronze, handler, layout.checkpoint("silver"), query_name=SILVER_QUERY_NAME))
 
 
 def run_gold(spark: SparkSession, readings: DataFrame, layout: Layout, from_bronze: bool = False, after_write=None) -> None:
@@ -69,8 +73,8 @@ def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def silver_stream_of(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The silver folder as a stream source (its trigger partitions dropped)."""
-    return read_stream_folder(spark, layout.silver, SILVER_SCHEMA).select(*SILVER_COLUMNS)
+    """The silver folder as a stream source; its per-trigger folders are not columns."""
+    return read_stream_folder(spark, layout.silver, SILVER_SCHEMA, recursive=True).select(*SILVER_COLUMNS)
 
 
 # --- bronze ------------------------------------------------------------------

@@ -4,6 +4,9 @@ from pyspark.sql import functions as F
 from fleetlake.operators.ingest import parse_messages, to_bronze, unreadable_messages
 
 
+# Every message body in this module is made up for the test.
+
+
 def parsed(spark, bodies):
     return [r.asDict() for r in parse_messages(messages_df(spark, bodies)).orderBy("message_id").collect()]
 
