@@ -39,8 +39,10 @@ def silver_by_event_date(spark: SparkSession, root: str) -> DataFrame:
     A date-bounded read then lists and scans only its days' folders.
     """
     silver = with_event_date(tables(spark, root).read("silver_readings"))
-    # Cluster rows of one date into the same tasks, so each date folder gets few files.
-    clustered = silver.repartition("event_date")
+    # Range-partition on (date, time): each task writes a contiguous slice, so a
+    # date folder gets few files, and a busy date is split over many tasks
+    # instead of landing in one.
+    clustered = silver.repartitionByRange("event_date", "event_time")
     out = write_and_read(clustered, f"{run_folder(spark, 'silver_by_event_date')}/silver", ["event_date"])
     return out.select(*SILVER_COLUMNS, "event_date")
 
@@ -119,7 +121,8 @@ def compact_gold_batches(spark: SparkSession, root: str) -> DataFrame:
         t.read("gold_window_batches"),
     ).withColumn("window_date", F.to_date("window_start"))
     path = f"{run_folder(spark, 'compact_gold_batches')}/snapshot"
-    snapshot.repartition("window_date").write.mode("errorifexists").partitionBy("window_date").parquet(path)
+    clustered = snapshot.repartitionByRange("window_date", "window_start", "vehicle_id")
+    clustered.write.mode("errorifexists").partitionBy("window_date").parquet(path)
     publish_snapshot(spark, "default.vehicle_window_metrics_5min", path)
     return spark.table("default.vehicle_window_metrics_5min").select(*WINDOW_METRICS_COLUMNS)
 
