@@ -40,11 +40,13 @@ def start_pipeline(
     folder: str,
     interval: str = "1 minute",
     max_ahead: str | None = config.MAX_AHEAD,
+    compact_every: int = 60,
 ) -> RunningPipeline:
     """Start bronze, silver and gold under ``folder``; restartable from there.
 
     The downstream streams read their upstream folders without a per-trigger
-    file limit, so a trigger always holds whole ingestion batches.
+    file limit, so a trigger always holds whole ingestion batches. Gold is
+    compacted into a snapshot every ``compact_every`` triggers.
     """
     layout = Layout(folder)
     # A stream source needs its folder to exist; the hidden marker is skipped by file listings.
@@ -64,7 +66,7 @@ def start_pipeline(
     )
     gold = start_foreach(
         silver_stream_of(spark, layout),
-        GoldIncrement(layout.gold, layout.state("gold")),
+        GoldIncrement(layout.gold, layout.state("gold"), compact_every=compact_every),
         layout.checkpoint("gold"),
         available_now=False,
         interval=interval,

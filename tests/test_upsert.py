@@ -55,3 +55,21 @@ def test_fold_snapshot_prefers_batches_and_keeps_table_only_windows(spark):
     assert (rows[k2].avg_speed, rows[k2].max_engine_temp) == (2.0, None)
     latest = latest_per_window(batches).collect()
     assert [(r.avg_speed, r.max_engine_temp) for r in latest] == [(10.0, 95.0)]
+
+
+def test_gold_store_compaction_keeps_latest_values(spark, scratch, data_dir):
+    from fleetlake.sources.gold_store import GoldStore
+
+    batches = spark.read.parquet(f"{data_dir}/sf0.001/gold_window_batches.parquet")
+    cuts = [int(v) for v in batches.selectExpr("percentile(batch_id, array(0.33, 0.66))").first()[0]]
+    store = GoldStore(spark, f"{scratch}/gold")
+    store.write_batches(batches.where(f"batch_id <= {cuts[0]}"), 0)
+    store.write_batches(batches.where(f"batch_id > {cuts[0]} AND batch_id <= {cuts[1]}"), 1)
+    before = store.current()
+    store.compact(1)
+    assert store.current().exceptAll(before).count() == 0 and before.exceptAll(store.current()).count() == 0
+    store.write_batches(batches.where(f"batch_id > {cuts[1]}"), 2)
+    store.compact(2)
+    expected = latest_per_window(batches).select(*store.current().columns)
+    got = store.current()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
