@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlake.plans.common import write_and_read
 from fleetlake.session import run_folder
@@ -14,3 +15,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then neither repeat the work nor depend on the executors that did it.
     """
     return write_and_read(df, run_folder(df.sparkSession, f"llm-{name}"))
+
+
+# Rows of a few columns up to this number go to every executor; more are shuffled.
+SMALL_ROWS = 1_000_000
+
+
+def join_checked(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join that sends ``right`` to all executors if its counted size allows, so that
+    the texts in ``left`` stay where they are; otherwise Spark shuffles both."""
+    return left.join(F.broadcast(right) if right.count() <= SMALL_ROWS else right, on, how)
