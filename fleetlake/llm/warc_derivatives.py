@@ -59,7 +59,8 @@ def _records(row) -> Iterator[tuple]:
     title = _TITLE.search(page)
     source_digest = row.payload_digest or digest(body)
     fields = [f"source-{line}" for line in headers.decode("latin-1").split("\r\n")[1:] if ":" in line]
-    fields = [f"title: {' '.join(html.unescape(title[1]).split())}"] * bool(title) + fields
+    if title:
+        fields.insert(0, f"title: {' '.join(html.unescape(title[1]).split())}")
     for kind, mime, block in (
         ("metadata", "application/warc-fields", "".join(f"{f}\r\n" for f in fields)),
         ("conversion", "text/plain; charset=utf-8", plain_text(page)),
