@@ -8,8 +8,8 @@ left afterwards.
 
 from __future__ import annotations
 
+import base64
 import heapq
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,16 +17,16 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fleetlake.llm.storage import stored
 
-# A space between two visible characters starts a token of its own, so what lies
-# between such places can be encoded (and remembered) separately.
-_CUTS = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED = 300_000
+# How byte-level BPE splits text before merging: contractions, letters, digits,
+# other symbols (each with a leading space) and white space.
+_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+END_OF_TEXT = "<|endoftext|>"
 # Pieces packed together. Each group leaves about one sequence part-filled.
 GROUP_PIECES = 50_000
 
@@ -41,28 +41,14 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 1 / 4096, 1 / 4096)
 
 
-class TextEncoder:
-    """Token ids of texts as little-endian 32-bit integers, with repeated parts remembered."""
+def load_encoding(ranks_file: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a rank file; the end-of-text marker takes the id after the last."""
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(ranks_file, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
-    def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = []
-        for text in texts:
-            cut = _CUTS.split(text) if text else []
-            parts.append(cut[:1] + [" " + p for p in cut[1:]])
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list({p for cut in parts for p in cut if p not in known})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[part] = np.asarray(found.ids, "<u4").tobytes()
-        return [b"".join([known[p] for p in cut]) for cut in parts]
-
-
-def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, length: int = 1024, end_id: int = 2) -> DataFrame:
     """``doc_id, piece, start, length, ids`` of every document.
 
     A document is its token ids and ``end_id``; null and empty texts are just
@@ -72,13 +58,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_i
     end = np.asarray([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoding = load_encoding(ranks_file)
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
                 rows = []
-                for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
-                    ids += end
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                    ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                     total = len(ids) // 4
                     stop = total % length or length
                     start = 0
@@ -163,7 +149,7 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
     return pieces.where(F.col("length") < capacity.tokens).groupBy(group.alias("group")).applyInPandas(place, schema).unionByName(alone)
 
 
-def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: Capacity = Capacity()) -> DataFrame:
+def packed_documents(docs: DataFrame, ranks_file: str, capacity: Capacity = Capacity()) -> DataFrame:
     """Every piece of every document with a checksum of its ids and its place in a sequence."""
-    pieces = token_pieces(docs, tokenizer_file, capacity.tokens).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = token_pieces(docs, ranks_file, capacity.tokens).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(stored(pieces, "token-pieces"), capacity)

@@ -27,9 +27,9 @@ URL_RULES = (
 )
 
 
-def tokenizer_file() -> str:
+def token_ranks() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,7 +69,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where the tokens of every document go in sequences of 1024 tokens."""
-    return packing.packed_documents(_table(spark, root, "documents"), tokenizer_file())
+    return packing.packed_documents(_table(spark, root, "documents"), token_ranks())
 
 
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:

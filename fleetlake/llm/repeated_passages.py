@@ -156,10 +156,11 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     several = stored(kinds.join(prefixes, "prefix"), "prefixes")
 
     wanted = several.groupBy(F.col("example.id").alias("id")).agg(F.collect_list(F.struct("prefix", "content", "example.start", "example.n")).alias("wanted"))
-    cut = join_checked(texts, wanted, ["id"], "inner").select("id", "text", "wanted").mapInArrow(_cut_examples, "prefix long, content long, words binary")
+    n_kinds = several.count()
+    cut = join_checked(texts, wanted, ["id"], "inner", n_kinds).select("id", "text", "wanted").mapInArrow(_cut_examples, "prefix long, content long, words binary")
     examples = stored(cut, "examples").join(several.select("prefix", "content", "kinds"), ["prefix", "content"])
 
-    parts = F.pmod(F.xxhash64("prefix"), F.lit(several.count() // PART_STRETCHES + 1))
+    parts = F.pmod(F.xxhash64("prefix"), F.lit(n_kinds // PART_STRETCHES + 1))
     trees = (
         examples.where(F.col("kinds") <= TREE_STRETCHES).select("prefix", "content", "words", parts.alias("part"))
         .groupBy("part").applyInArrow(_subtrees, "prefix long, content long, marks long")
@@ -203,8 +204,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     out, doc_id must be unique, and other columns are ignored.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    marked = stored(repeated_windows(texts), "repeated-windows").groupBy("id").agg(F.collect_list(F.struct("start", "marks")).alias("marked"))
-    return join_checked(texts, marked, ["id"], "left").select("id", "text", "marked").mapInArrow(
+    repeated = stored(repeated_windows(texts), "repeated-windows")
+    marked = repeated.groupBy("id").agg(F.collect_list(F.struct("start", "marks")).alias("marked"))
+    return join_checked(texts, marked, ["id"], "left", repeated.count()).select("id", "text", "marked").mapInArrow(
         _drop_words, "doc_id long, n_words long, n_removed long, kept_text string"
     )
 

@@ -74,8 +74,10 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch([nothing, nothing, nothing, nothing, shingles[often].view(np.int64), counts[often]], schema)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """What a set is indexed by; similar sets share at least one signature.
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
+    """What a set is indexed by, and how many of its shingles that leaves out.
+
+    Similar sets share at least one signature.
 
     A similar set lacks at most ``missing`` of these shingles. So ``missing + 1``
     rare ones meet it in one at least. If there are fewer, all of them are taken
@@ -92,7 +94,7 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     rare = shingles[~common][: missing + 1]
     needed = missing + 1 - len(rare)
     if needed <= 0:
-        return rare
+        return rare, len(shingles) - len(rare)
     common_ones, found = shingles[common], [rare]
     for band in {len(shingles).bit_length(), (len(shingles) * 100 // PERCENT).bit_length()}:
         classes = (mix(common_ones) % np.uint64(max(1, (1 << band) // 8))).astype(np.int64)
@@ -108,18 +110,20 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
             if not same.any():
                 break
             found.append(mix(members[:-step][same] * np.uint64(3) + members[step:][same] + np.uint64(band)))
-    return np.concatenate(found)
+    # Signatures of pairs don't count shingles, so nothing is said about the rest.
+    return np.concatenate(found), len(shingles)
 
 
 def _index(frequent: np.ndarray):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WHITE_SPACE, fold_case=True)
-        schema = [("signature", pa.int64()), ("id", pa.int64()), ("n", pa.int32())]
+        schema = [("signature", pa.int64()), ("id", pa.int64()), ("n", pa.int32()), ("rest", pa.int32())]
         for batch in slices(batches):
             ids, sets = batch.column(0).to_numpy(), list(shingle_sets(batch.column(1), hasher))
-            found = [signatures(s, frequent) if len(s) else s for s in sets]
-            sizes = [len(f) for f in found]
-            yield _batch([np.concatenate(found).view(np.int64), np.repeat(ids, sizes), np.repeat(np.array([len(s) for s in sets], np.int32), sizes)], schema)
+            found = [signatures(s, frequent) if len(s) else (s, 0) for s in sets]
+            sizes = [len(f) for f, _ in found]
+            n, rest = np.array([len(s) for s in sets], np.int32), np.array([r for _, r in found], np.int32)
+            yield _batch([np.concatenate([f for f, _ in found]).view(np.int64), *(np.repeat(x, sizes) for x in (ids, n, rest))], schema)
 
     return index
 
@@ -192,14 +196,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     others = copies.where("doc_id <> first_id").select(F.col("doc_id").alias("id"))
     distinct = join_checked(texts, others, ["id"], "left_anti")
-    index = distinct.mapInArrow(_index(known), "signature long, id long, n int")
+    index = distinct.mapInArrow(_index(known), "signature long, id long, n int, rest int")
     group = W.partitionBy("signature")
-    shared = stored(index.withColumn("leader", F.min("id").over(group)).withColumn("size", F.count("*").over(group)).where("size > 1").drop("size"), "signatures")
+    shared = stored(index.withColumn("leader", F.min(F.struct("id", "n", "rest")).over(group)).withColumn("size", F.count("*").over(group)).where("size > 1").drop("size"), "signatures")
 
-    best = shared.where("id <> leader").groupBy("id", "leader").agg(F.count("*").alias("n")).groupBy("id").agg(F.max_by("leader", F.struct("n", "leader")).alias("a"))
-    links = verified(distinct, best.select("a", F.col("id").alias("b")))
+    led = _possible(shared.where("id <> leader.id").select(F.col("leader").alias("a"), F.struct("id", "n", "rest").alias("b")))
+    best = stored(led.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b"), "leaders")
+    links = verified(distinct, best)
     labels = components(links)
-    apart = stored(_still_apart(shared, labels).join(best.select(F.col("a"), F.col("id").alias("b")), ["a", "b"], "left_anti"), "apart")
+    apart = stored(_still_apart(shared, labels).join(best, ["a", "b"], "left_anti"), "apart")
     if not apart.isEmpty():
         labels = components(links.union(verified(distinct, apart)))
     return copies.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left").select(
@@ -207,18 +212,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def _possible(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) that can be similar, from one row for each signature they share.
+
+    All they have in common lies among the signatures shared or in what one of
+    the two left out of its own, so both together must reach the needed overlap.
+    """
+    most = F.col("shared") + F.greatest("a.rest", "b.rest")
+    return (
+        met.groupBy("a", "b").agg(F.count("*").alias("shared"))
+        .where((100 + PERCENT) * most >= PERCENT * (F.col("a.n") + F.col("b.n")))
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "shared")
+    )
+
+
 def _still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs under one signature that are in different components and near enough in size."""
     placed = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_groups = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
-    rows = stored(placed.join(open_groups, "signature", "left_semi").select("signature", "id", "n", "component"), "open-signatures")
+    rows = stored(placed.join(open_groups, "signature", "left_semi").select("signature", F.struct("id", "n", "rest").alias("set"), "component"), "open-signatures")
     a, b = rows.alias("a"), rows.alias("b")
-    near = (F.col("a.n") * 100 >= F.col("b.n") * PERCENT) & (F.col("b.n") * 100 >= F.col("a.n") * PERCENT)
-    return (
-        a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")) & near)
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .distinct()
-    )
+    near = (F.col("a.set.n") * 100 >= F.col("b.set.n") * PERCENT) & (F.col("b.set.n") * 100 >= F.col("a.set.n") * PERCENT)
+    apart = (F.col("a.set.id") < F.col("b.set.id")) & (F.col("a.component") != F.col("b.component"))
+    met = a.join(b, (F.col("a.signature") == F.col("b.signature")) & apart & near)
+    return _possible(met.select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))).select("a", "b")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
