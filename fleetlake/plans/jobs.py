@@ -86,7 +86,7 @@ def end_to_end_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def _upsert(spark: SparkSession, root: str, target_name: str, metric: str) -> DataFrame:
     t = tables(spark, root)
-    merged = replace_upsert(t.read(target_name), t.read("gold_window_batches"), metric)
+    merged = replace_upsert(t.read_if_present(target_name), t.read("gold_window_batches"), metric)
     # The merged table is a new version of the target; the old files stay as they were.
     return write_and_read(merged, f"{run_folder(spark, 'upsert_' + metric)}/{target_name}")
 

@@ -7,6 +7,7 @@ infer one from JSON.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -62,19 +63,25 @@ class TableRoot:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), TABLE_SCHEMAS.get(name))
 
+    def read_if_present(self, name: str) -> DataFrame | None:
+        """The table, or None if it was never written."""
+        try:
+            return self.read(name)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def read_stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Incremental scan of a table: the files present now, then any added later.
 
-        The root folder is watched with a file-name filter, so the table may be a
-        single file or a growing set of files named after it.
+        The table may be a single file, a folder of part files, or a growing set of
+        either named after it.
         """
-        reader = (
-            self.spark.readStream.schema(TABLE_SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
-        )
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(self.root)
+        return reader.parquet(f"{self.root}/{name}*.parquet")
 
 
 def read_bus_stream(spark: SparkSession, fmt: str, options: dict[str, str], payload_column: str = "value") -> DataFrame:

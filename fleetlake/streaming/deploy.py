@@ -39,14 +39,15 @@ def start_pipeline(
     messages: DataFrame,
     folder: str,
     interval: str = "1 minute",
-    max_ahead: str | None = config.MAX_AHEAD,
+    max_ahead: str | None = None,
     compact_every: int = 60,
 ) -> RunningPipeline:
     """Start bronze, silver and gold under ``folder``; restartable from there.
 
     The downstream streams read their upstream folders without a per-trigger
     file limit, so a trigger always holds whole ingestion batches. Gold is
-    compacted into a snapshot every ``compact_every`` triggers.
+    compacted into a snapshot every ``compact_every`` triggers. With ``max_ahead``,
+    readings stamped further than that after their ingestion are discarded.
     """
     layout = Layout(folder)
     # A stream source needs its folder to exist; the hidden marker is skipped by file listings.
