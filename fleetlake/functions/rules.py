@@ -41,11 +41,6 @@ def valid_predicate() -> Column:
     return has_required_fields() & speed_in_range() & temperature_in_range()
 
 
-def is_valid() -> Column:
-    """A reading passes every rule. NULL-safe: a missing field gives false, never NULL."""
-    return F.coalesce(valid_predicate(), F.lit(False))
-
-
 def rejection_reason() -> Column:
     """First rule a reading breaks, or NULL when it passes all of them."""
     return (

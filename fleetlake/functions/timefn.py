@@ -6,19 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def to_wall_clock(col: str) -> Column:
-    """The same instant as a zone-less UTC wall-clock time (the session zone must be UTC)."""
-    return F.col(col).cast("timestamp_ntz")
-
-
-def minutes_crossed(start: str, end: str) -> Column:
-    """Minute boundaries crossed from start to end: whole minutes between both
-    bounds truncated to the minute."""
-    return F.timestamp_diff(
-        "MINUTE", F.date_trunc("minute", F.col(start)), F.date_trunc("minute", F.col(end))
-    ).cast("int")
-
-
 def utc_date(col: str) -> Column:
     """UTC calendar date of a timestamp (the session zone must be UTC)."""
     return F.to_date(F.col(col))

@@ -13,7 +13,6 @@ from fleetlake.functions.rules import (
     temperature_in_range,
     valid_predicate,
 )
-from fleetlake.schemas import BRONZE_COLUMNS
 
 # Columns that order duplicates after the ingestion clock, so the surviving row
 # of a key is the same on every run of the same input.
@@ -73,7 +72,3 @@ def stage_counts(bronze: DataFrame) -> DataFrame:
     return both.unpivot([], stages, "stage", "row_count").select(
         F.col("stage"), F.col("row_count").cast("bigint").alias("row_count")
     )
-
-
-def bronze_only(df: DataFrame) -> DataFrame:
-    return df.select(*BRONZE_COLUMNS)

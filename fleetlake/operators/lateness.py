@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,12 +41,13 @@ MARKS_SCHEMA = T.StructType(
 class Progress:
     """What a stream carries between triggers: how many batches it has seen, the
     running maximum event time through its last two batches, and the last
-    batch's ingestion time."""
+    batch's ingestion time. Times are microseconds since the epoch, as a Python
+    datetime holds no year above 9999 and depends on the driver's time zone."""
 
     batches: int = 0
-    prefix_max_before_last: object = None
-    prefix_max_last: object = None
-    last_ingestion_time: object = None
+    prefix_max_before_last: int | None = None
+    prefix_max_last: int | None = None
+    last_ingestion_time: int | None = None
 
 
 def batch_maxima(rows: DataFrame, counted: Column | None = None, batch_col: str = "ingestion_time") -> DataFrame:
@@ -83,7 +84,7 @@ def batch_cutoffs(maxima: DataFrame, lateness: str = config.LATENESS, progress:
         F.coalesce(F.sum("_n").over(over_days), F.lit(0)).alias("_offset"),
         F.max("_day_max").over(over_days).alias("_before_day"),
     )
-    indexed = local.join(F.broadcast(days), "_day").select(
+    indexed = local.join(days, "_day").select(
         "ingestion_time",
         (F.col("_offset") + F.col("_local_index") + F.lit(progress.batches)).cast("bigint").alias("batch_index"),
         F.greatest(F.col("_before_day"), F.col("_local_max"), _ts(progress.prefix_max_last)).alias("prefix_max"),
@@ -93,8 +94,8 @@ def batch_cutoffs(maxima: DataFrame, lateness: str = config.LATENESS, progress:
             (progress.batches - 2, progress.prefix_max_before_last),
             (progress.batches - 1, progress.prefix_max_last),
         ],
-        "batch_index bigint, prefix_max timestamp",
-    ).where(F.col("batch_index") >= 0)
+        "batch_index bigint, micros bigint",
+    ).where(F.col("batch_index") >= 0).select("batch_index", F.timestamp_micros("micros").alias("prefix_max"))
     earlier = indexed.select("batch_index", "prefix_max").unionByName(carried).select(
         (F.col("batch_index") + 2).alias("batch_index"), F.col("prefix_max").alias("_lagged")
     )
@@ -107,8 +108,8 @@ def batch_cutoffs(maxima: DataFrame, lateness: str = config.LATENESS, progress:
     )
 
 
-def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp")
+def _ts(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
 def attach_cutoffs(rows: DataFrame, cutoffs: DataFrame, batch_col: str = "ingestion_time") -> DataFrame:
@@ -136,7 +137,8 @@ def progress_after(cutoffs: DataFrame, before: Progress | None = None) -> Progre
     """Carry-over for the next trigger: a handful of scalars read from the
     (one row per micro-batch) cutoff table."""
     before = before or Progress()
-    last_two = cutoffs.orderBy(F.col("batch_index").desc()).limit(2).collect()
+    times = [F.unix_micros(c).alias(c) for c in ("prefix_max", "ingestion_time")]
+    last_two = cutoffs.orderBy(F.col("batch_index").desc()).limit(2).select("batch_index", *times).collect()
     if not last_two:
         return before
     last = last_two[0]
@@ -223,6 +225,3 @@ def window_totals(partials: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("n"),
     )
 
-
-def empty_cutoffs(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], MARKS_SCHEMA)

@@ -110,8 +110,8 @@ def compact_gold_batches(spark: SparkSession, root: str) -> DataFrame:
     """Fold per-batch gold output into a new all-metric snapshot on top of the
     current gold tables, partitioned by the UTC date of window_start.
 
-    The snapshot goes to a new folder and is published by pointing the catalog
-    table at it in one statement, so readers see the old or the new one.
+    The snapshot goes to a new folder and is published by replacing one view, so
+    readers see the old or the new one.
     """
     t = tables(spark, root)
     snapshot = fold_snapshot(
@@ -128,13 +128,8 @@ def compact_gold_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_snapshot(spark: SparkSession, name: str, path: str) -> None:
-    """Point a catalog table at a snapshot folder; creating it on first use."""
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    """Let a view read a snapshot folder, in one statement."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake import config
 from fleetlake.plans.common import tables
 from fleetlake.schemas import METRIC_TYPES
+from fleetlake.sources.gold_store import GoldStore
 
 # Gold table of each metric in a table root.
 GOLD_TABLES = {
@@ -27,12 +28,16 @@ def _ddl_type(metric: str) -> str:
     return METRIC_TYPES[metric].simpleString()
 
 
+def _is_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+
+
 def register_table(spark: SparkSession, name: str, location: str, metric: str | None = None) -> None:
     """(Re)register an external table over a location; the files stay untouched.
 
     With a metric, the table gets the typed serving schema; without, the stored one.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP {'VIEW' if _is_view(spark, name) else 'TABLE'} IF EXISTS {name}")
     columns = ""
     if metric is not None:
         columns = (
@@ -43,9 +48,13 @@ def register_table(spark: SparkSession, name: str, location: str, metric: str |
 
 
 def view_sql(view: str, source: str, metric: str) -> str:
-    """A reporting view: the gold row, zone-less UTC window bounds and the window length."""
+    """A reporting view: the gold row, zone-less UTC window bounds and the window length.
+
+    With a path as source (``parquet.`...```), files written later show at once; a
+    registered table would keep the listing of its first read.
+    """
     return (
-        f"CREATE OR REPLACE VIEW {view} AS SELECT vehicle_id, {metric}, "
+        f"CREATE OR REPLACE VIEW {view} AS SELECT vehicle_id, CAST({metric} AS {_ddl_type(metric)}) AS {metric}, "
         "CAST(window_start AS TIMESTAMP_NTZ) AS window_start, "
         "CAST(window_end AS TIMESTAMP_NTZ) AS window_end, "
         "CAST(timestampdiff(MINUTE, date_trunc('MINUTE', window_start), date_trunc('MINUTE', window_end)) AS INT) "
@@ -72,11 +81,36 @@ def publish_serving(spark: SparkSession, locations: dict[str, str]) -> DataFrame
         table = config.SERVING_TABLES[kind]
         view = config.SERVING_VIEWS[kind]
         register_table(spark, table, location, metric)
-        spark.sql(view_sql(view, table, metric))
+        spark.sql(view_sql(view, f"parquet.`{location}`", metric))
         rows.append(spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(view).alias("view_name"), "row_count"))
     return _union(rows)
 
 
+def publish_store(store: GoldStore) -> None:
+    """The three gold tables and reporting views over a stream's gold store.
+
+    All are views that resolve the latest batch of each window, so what the stream
+    writes later shows at once. Publishing again after a compaction lets them start
+    from the newer snapshot.
+    """
+    spark = store.spark
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {config.SERVING_NAMESPACE}")
+    for kind, table in config.SERVING_TABLES.items():
+        metric = config.METRIC_COLUMNS[kind]
+        if not _is_view(spark, table):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {store.current_sql(metric)}")
+        spark.sql(view_sql(config.SERVING_VIEWS[kind], table, metric))
+
+
+def reported_metrics(spark: SparkSession) -> DataFrame:
+    """The rows of the three reporting views, matched by window."""
+    speed, temp, count = (spark.table(config.SERVING_VIEWS[kind]) for kind in ("speed", "engine_temp", "event_count"))
+    window = ["vehicle_id", "window_start", "window_end", "window_minutes"]
+    joined = speed.join(temp, window).join(count, window)
+    return joined.select(*window[:3], *METRIC_TYPES, "window_minutes")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

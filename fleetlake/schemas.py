@@ -54,9 +54,6 @@ SILVER_SCHEMA = T.StructType(
 )
 SILVER_COLUMNS = tuple(f.name for f in SILVER_SCHEMA.fields)
 
-# Validated bronze: the nine bronze columns with speed and temperature widened.
-VALID_COLUMNS = BRONZE_COLUMNS
-
 METRIC_TYPES = {
     "avg_speed": T.DoubleType(),
     "max_engine_temp": T.DoubleType(),

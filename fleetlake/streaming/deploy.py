@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import config
-from fleetlake.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
-from fleetlake.streaming.increments import GoldIncrement, SilverIncrement
-from fleetlake.streaming.jobs import SILVER_QUERY_NAME, Layout, silver_stream_of
+from fleetlake.schemas import BRONZE_SCHEMA
+from fleetlake.streaming.increments import GoldIncrement, SilverIncrement, over_committed_silver
+from fleetlake.streaming.jobs import SILVER_QUERY_NAME, Layout, silver_commits
 from fleetlake.streaming.runner import read_stream_folder, start_bronze, start_foreach
+from fleetlake.streaming.state import COMMIT_SCHEMA, TriggerState
 
 
 @dataclass
@@ -44,14 +45,15 @@ def start_pipeline(
 ) -> RunningPipeline:
     """Start bronze, silver and gold under ``folder``; restartable from there.
 
-    The downstream streams read their upstream folders without a per-trigger
-    file limit, so a trigger always holds whole ingestion batches. Gold is
+    Each stream takes only what the one before it has committed, without a
+    per-trigger file limit, so a trigger always holds whole ingestion batches. Gold is
     compacted into a snapshot every ``compact_every`` triggers. With ``max_ahead``,
     readings stamped further than that after their ingestion are discarded.
     """
     layout = Layout(folder)
     # A stream source needs its folder to exist; the hidden marker is skipped by file listings.
-    for path, schema in ((layout.bronze, BRONZE_SCHEMA), (layout.silver, SILVER_SCHEMA)):
+    commits = TriggerState(spark, layout.state("silver")).commits_path
+    for path, schema in ((layout.bronze, BRONZE_SCHEMA), (commits, COMMIT_SCHEMA)):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/_created")
     bronze = start_bronze(
         messages, layout.bronze, layout.checkpoint("bronze"), available_now=False, interval=interval,
@@ -66,8 +68,8 @@ def start_pipeline(
         query_name=SILVER_QUERY_NAME,
     )
     gold = start_foreach(
-        silver_stream_of(spark, layout),
-        GoldIncrement(layout.gold, layout.state("gold"), compact_every=compact_every),
+        silver_commits(spark, layout),
+        over_committed_silver(GoldIncrement(layout.gold, layout.state("gold"), compact_every=compact_every), layout.silver),
         layout.checkpoint("gold"),
         available_now=False,
         interval=interval,

@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import config
-from fleetlake.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, WINDOW_METRICS_COLUMNS
+from fleetlake.operators.windows import window_metrics
+from fleetlake.plans.serving import publish_store, reported_metrics
+from fleetlake.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, WINDOW_METRICS_COLUMNS
 from fleetlake.session import ensure_utc, run_folder
-from fleetlake.sources.gold_store import GoldStore
+from fleetlake.sources.gold_store import GoldStore, batch_rows
 from fleetlake.sources.tables import TableRoot
-from fleetlake.streaming.increments import GoldIncrement, SilverIncrement
+from fleetlake.streaming.increments import GoldIncrement, SilverIncrement, over_committed_silver
 from fleetlake.streaming.runner import (
     await_drained,
     read_stream_folder,
     start_bronze,
     start_foreach,
-    start_trigger_watermarked_gold,
 )
-
+from fleetlake.streaming.state import COMMIT_SCHEMA, TriggerState
 
 # Name under which the silver stream reports its progress.
 SILVER_QUERY_NAME = "silver_vehicle_stream"
@@ -69,12 +70,21 @@ def read_bronze(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.parquet(layout.silver).select(*SILVER_COLUMNS)
+    """The silver rows of all committed triggers."""
+    committed = TriggerState(spark, layout.state("silver")).commits().select(F.col("trigger").alias("silver_batch"))
+    return spark.read.parquet(layout.silver).join(committed, "silver_batch", "left_semi").select(*SILVER_COLUMNS)
+
 
+def silver_commits(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The silver stream's commit rows as a stream source."""
+    path = TriggerState(spark, layout.state("silver")).commits_path
+    return read_stream_folder(spark, path, COMMIT_SCHEMA, recursive=True)
 
-def silver_stream_of(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The silver folder as a stream source; its per-trigger folders are not columns."""
-    return read_stream_folder(spark, layout.silver, SILVER_SCHEMA, recursive=True).select(*SILVER_COLUMNS)
+
+def run_gold_behind_silver(spark: SparkSession, layout: Layout) -> None:
+    """Gold from what the silver stream of the same layout has committed."""
+    handler = over_committed_silver(GoldIncrement(layout.gold, layout.state("gold")), layout.silver)
+    await_drained(start_foreach(silver_commits(spark, layout), handler, layout.checkpoint("gold")))
 
 
 # --- bronze ------------------------------------------------------------------
@@ -128,6 +138,12 @@ def _gold_from_silver(spark: SparkSession, root: str, job: str) -> GoldStore:
     return GoldStore(spark, layout.gold)
 
 
+def _published(store: GoldStore) -> DataFrame:
+    """The store's current windows, also served by the gold tables and reporting views."""
+    publish_store(store)
+    return store.current()
+
+
 def gold_avg_speed_stream(spark: SparkSession, root: str) -> DataFrame:
     """Keep the gold speed table current from the silver stream."""
     return _gold_from_silver(spark, root, "gold_avg_speed_stream").metric("avg_speed")
@@ -145,7 +161,7 @@ def gold_event_count_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def window_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
     """All three gold metrics from one read of the silver stream and one checkpoint."""
-    return _gold_from_silver(spark, root, "window_metrics_stream").current()
+    return _published(_gold_from_silver(spark, root, "window_metrics_stream"))
 
 
 def window_update_batches_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -160,22 +176,35 @@ def dedup_and_aggregate_stream(spark: SparkSession, root: str) -> DataFrame:
     t = _root(spark, root)
     layout = Layout(run_folder(spark, "dedup_and_aggregate_stream"))
     run_gold(spark, t.read_stream("bronze_readings"), layout, from_bronze=True)
-    return GoldStore(spark, layout.gold).current()
+    return _published(GoldStore(spark, layout.gold))
+
+
+def bronze_to_views_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Silver and gold as two streams, and what the reporting views over their gold tables return."""
+    t = _root(spark, root)
+    layout = Layout(run_folder(spark, "bronze_to_views_stream"))
+    run_silver(spark, t.read_stream("bronze_readings"), layout)
+    run_gold_behind_silver(spark, layout)
+    publish_store(GoldStore(spark, layout.gold))
+    return reported_metrics(spark)
 
 
 def gold_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild gold from every silver row present as one micro-batch, then stop.
 
-    One trigger holds the whole backlog, so Spark's watermark has not moved and
-    no row is late; a rerun over the same checkpoint finds nothing new.
+    One trigger holds the whole backlog, so no row is late and no state is kept;
+    a rerun over the same checkpoint finds nothing new.
     """
     t = _root(spark, root)
     layout = Layout(run_folder(spark, "gold_backfill"))
+
+    def write(silver: DataFrame, trigger: int) -> None:
+        metrics = window_metrics(silver).withColumn("batch_index", F.lit(trigger))
+        GoldStore(silver.sparkSession, layout.gold).write_batches(batch_rows(metrics), trigger)
+
     for _ in range(2):
-        await_drained(
-            start_trigger_watermarked_gold(t.read_stream("silver_readings"), layout.gold, layout.checkpoint("gold"))
-        )
-    return GoldStore(spark, layout.gold).current()
+        await_drained(start_foreach(t.read_stream("silver_readings"), write, layout.checkpoint("gold")))
+    return _published(GoldStore(spark, layout.gold))
 
 
 def end_to_end_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +213,7 @@ def end_to_end_stream(spark: SparkSession, root: str) -> DataFrame:
     layout = Layout(run_folder(spark, "end_to_end_stream"))
     run_bronze(spark, t.read_stream("telemetry_messages"), layout)
     run_silver(spark, read_stream_folder(spark, layout.bronze, BRONZE_SCHEMA), layout)
-    run_gold(spark, silver_stream_of(spark, layout), layout)
+    run_gold_behind_silver(spark, layout)
     return GoldStore(spark, layout.gold).current()
 
 

@@ -1,77 +1,83 @@
-"""State a stream carries from one trigger to the next, kept as small tables.
-
-For trigger N the job writes, in this order: its output, its keyed state
-(``keyed/<name>/trigger=N``), its micro-batch cutoffs, and last its progress
-row (``progress/trigger=N``). The progress row is the commit mark: a trigger
-that Spark replays after a failure finds it and skips, one that failed before
-it rewrites the same output. Keyed state holds only entries that can still
-change, so it stays as small as the lateness window, not the table.
+"""What a stream remembers between triggers: one commit row each, and open windows.
+
+A handler writes its output first and the trigger's commit row last. A trigger is
+committed once that row can be read: one that Spark replays afterwards is skipped, one
+that failed earlier writes the same output again. Downstream streams read the commit
+rows, so they take every completed output once and never a partial one. All times are
+microseconds since the epoch; none passes through a Python datetime.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetlake.operators.lateness import Progress
 
-PROGRESS_SCHEMA = T.StructType(
+COMMIT_SCHEMA = T.StructType(
     [
+        T.StructField("trigger", T.LongType()),
         T.StructField("batches", T.LongType()),
-        T.StructField("prefix_max_before_last", T.TimestampType()),
-        T.StructField("prefix_max_last", T.TimestampType()),
-        T.StructField("last_ingestion_time", T.TimestampType()),
+        T.StructField("prefix_max_before_last", T.LongType()),
+        T.StructField("prefix_max_last", T.LongType()),
+        T.StructField("last_ingestion_time", T.LongType()),
+        T.StructField("open_triggers", T.MapType(T.LongType(), T.LongType())),
     ]
 )
 
 
-def _missing(err: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(err)
+@dataclass(frozen=True)
+class Commit:
+    """``open_triggers`` maps each trigger whose output holds keys that may still
+    repeat to the newest event time in it."""
+
+    progress: Progress
+    open_triggers: dict[int, int]
 
 
 class TriggerState:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.commits_path = f"{self.path}/commits"
 
-    def _progress_path(self, trigger: int) -> str:
-        return f"{self.path}/progress/trigger={trigger}"
+    def scratch(self, name: str, trigger: int) -> str:
+        """Where a trigger keeps a table of its own."""
+        return f"{self.path}/{name}/trigger={trigger}"
 
-    def _keyed_path(self, name: str, trigger: int) -> str:
-        return f"{self.path}/keyed/{name}/trigger={trigger}"
-
-    def cutoffs_path(self, trigger: int) -> str:
-        return f"{self.path}/cutoffs/trigger={trigger}"
-
-    def committed(self, trigger: int) -> bool:
-        """Whether trigger N already wrote all of its output and state."""
+    def commit_of(self, trigger: int) -> Commit | None:
+        """What trigger N committed, or None if it did not finish."""
         try:
-            self.spark.read.schema(PROGRESS_SCHEMA).parquet(self._progress_path(trigger)).schema
-            return True
-        except Exception as err:
-            if _missing(err):
-                return False
-            raise
-
-    def progress(self, trigger: int) -> Progress:
-        """Progress after trigger N-1, the starting point of trigger N."""
-        if trigger == 0:
-            return Progress()
-        rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self._progress_path(trigger - 1)).collect()
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commits_path}/trigger={trigger}").collect()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        if not rows:
+            return None
         r = rows[0]
-        return Progress(int(r["batches"]), r["prefix_max_before_last"], r["prefix_max_last"], r["last_ingestion_time"])
+        progress = Progress(r.batches, r.prefix_max_before_last, r.prefix_max_last, r.last_ingestion_time)
+        return Commit(progress, r.open_triggers)
 
-    def keyed(self, name: str, trigger: int, schema: T.StructType) -> DataFrame | None:
-        """Keyed state after trigger N-1, or None before the first trigger."""
+    def before(self, trigger: int) -> Commit:
+        """The starting point of trigger N: what the one before it committed."""
         if trigger == 0:
-            return None
-        return self.spark.read.schema(schema).parquet(self._keyed_path(name, trigger - 1))
-
-    def save_keyed(self, name: str, trigger: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._keyed_path(name, trigger))
-
-    def commit(self, trigger: int, progress: Progress) -> None:
-        row = [(progress.batches, progress.prefix_max_before_last, progress.prefix_max_last, progress.last_ingestion_time)]
-        self.spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self._progress_path(trigger)
+            return Commit(Progress(), {})
+        commit = self.commit_of(trigger - 1)
+        if commit is None:
+            raise RuntimeError(f"trigger {trigger - 1} has no commit row under {self.commits_path}")
+        return commit
+
+    def commit(self, trigger: int, commit: Commit) -> None:
+        p = commit.progress
+        row = (trigger, p.batches, p.prefix_max_before_last, p.prefix_max_last, p.last_ingestion_time, commit.open_triggers)
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.commits_path}/trigger={trigger}"
         )
+
+    def commits(self) -> DataFrame:
+        """All commit rows."""
+        return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.commits_path)
