@@ -147,13 +147,14 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """``id, start, marks``: bit i is set if the window at word start + i also occurs elsewhere."""
     every = stored(texts.mapInArrow(_find_stretches, "prefix long, content long, id long, start int, n int"), "stretches")
+    # Counts are written before they meet the rows they came from: only then can Spark split a hot key in the join.
     shared = every.groupBy("prefix").agg(F.count("*").alias("places")).where("places > 1").select("prefix")
-    found = stored(every.join(shared, "prefix", "left_semi"), "shared-stretches")
+    found = stored(every.join(stored(shared, "shared-prefixes"), "prefix", "left_semi"), "shared-stretches")
 
     kinds = found.groupBy("prefix", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("example"))
     kinds = stored(kinds, "stretch-kinds")
     prefixes = kinds.groupBy("prefix").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    several = stored(kinds.join(prefixes, "prefix"), "prefixes")
+    several = stored(kinds.join(stored(prefixes, "prefix-kinds"), "prefix"), "prefixes")
 
     wanted = several.groupBy(F.col("example.id").alias("id")).agg(F.collect_list(F.struct("prefix", "content", "example.start", "example.n")).alias("wanted"))
     n_kinds = several.count()
@@ -166,14 +167,14 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
         .groupBy("part").applyInArrow(_subtrees, "prefix long, content long, marks long")
     )
     crowded = examples.where(F.col("kinds") > TREE_STRETCHES).select("prefix", "content", "words")
-    windows = crowded.mapInArrow(_windows, "prefix long, content long, whole long, bit long")
+    windows = stored(crowded.mapInArrow(_windows, "prefix long, content long, whole long, bit long"), "single-windows")
     twice = windows.groupBy("whole").agg(F.count("*").alias("places")).where("places > 1")
-    counted = windows.join(twice, "whole", "left_semi").groupBy("prefix", "content").agg(F.bit_or("bit").alias("marks"))
+    counted = windows.join(stored(twice, "repeated-single-windows"), "whole", "left_semi").groupBy("prefix", "content").agg(F.bit_or("bit").alias("marks"))
 
     # Copies of a stretch repeat all its windows, whatever the tree says.
     copied = kinds.where("copies > 1").select("prefix", "content", F.expr("shiftleft(1L, example.n) - 1").alias("marks"))
     marks = trees.unionByName(counted).where("marks <> 0").unionByName(copied).groupBy("prefix", "content").agg(F.bit_or("marks").alias("marks"))
-    return found.join(marks, ["prefix", "content"]).select("id", "start", "marks")
+    return found.join(stored(marks, "stretch-marks"), ["prefix", "content"]).select("id", "start", "marks")
 
 
 def _drop_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
