@@ -159,7 +159,7 @@ def verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     Each a is a leader; its members are dealt into parts of bounded size, and its
     set is sent to each part.
     """
-    parts = pairs.groupBy("a").agg((F.floor(F.count("*") / MEMBERS_PER_TASK) + 1).alias("parts"))
+    parts = stored(pairs.groupBy("a").agg((F.floor(F.count("*") / MEMBERS_PER_TASK) + 1).alias("parts")), "leader-parts")
     members = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), F.lit(True).alias("is_member"), F.col("b").alias("id"))
     leaders = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part"), F.lit(False).alias("is_member"), F.col("a").alias("id"))
     wanted = stored(members.union(leaders), "comparisons")
@@ -187,8 +187,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profile = stored(texts.mapInArrow(_profile, "doc_id long, n_shingles long, set_code long, set_check long, shingle long, n_docs long"), "shingle-profile")
     sets = profile.where("doc_id is not null")
     same = ["n_shingles", "set_code", "set_check"]
-    firsts = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    copies = stored(sets.join(firsts, same, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "copies")
+    firsts = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+    # Written first, so that Spark can split a set with many copies in the join.
+    copies = stored(sets.join(stored(firsts.drop("copies"), "repeated-sets"), same, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "copies")
 
     frequent = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= FREQUENT)
     known = frequent.orderBy(F.desc("n"), "shingle").limit(FREQUENT_KEPT).select("shingle").toPandas()["shingle"]
@@ -230,7 +231,7 @@ def _still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs under one signature that are in different components and near enough in size."""
     placed = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_groups = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
-    rows = stored(placed.join(open_groups, "signature", "left_semi").select("signature", F.struct("id", "n", "rest").alias("set"), "component"), "open-signatures")
+    rows = stored(placed.join(stored(open_groups, "open-groups"), "signature", "left_semi").select("signature", F.struct("id", "n", "rest").alias("set"), "component"), "open-signatures")
     a, b = rows.alias("a"), rows.alias("b")
     near = (F.col("a.set.n") * 100 >= F.col("b.set.n") * PERCENT) & (F.col("b.set.n") * 100 >= F.col("a.set.n") * PERCENT)
     apart = (F.col("a.set.id") < F.col("b.set.id")) & (F.col("a.component") != F.col("b.component"))
