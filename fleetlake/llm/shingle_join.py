@@ -17,7 +17,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from fleetlake.llm.components import components
 from fleetlake.llm.storage import join_checked, stored
@@ -30,6 +29,9 @@ PERCENT = 75
 # depends on it, never the result.
 FREQUENT = 64
 _SEEN_LOCALLY = 8
+# Frequent shingles spread too thinly to be seen locally show up as signatures of
+# this many documents; the index is then built again with them.
+CROWDED = 2000
 # At most this many frequent shingles are told apart (32 MB on each executor); the
 # most frequent come first and the rest counts as rare.
 FREQUENT_KEPT = 4_000_000
@@ -74,8 +76,9 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch([nothing, nothing, nothing, nothing, shingles[often].view(np.int64), counts[often]], schema)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
-    """What a set is indexed by, and how many of its shingles that leaves out.
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """What a set is indexed by, how many of its shingles that leaves out, and how
+    many signatures (the first ones) are single shingles.
 
     Similar sets share at least one signature.
 
@@ -94,7 +97,7 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     rare = shingles[~common][: missing + 1]
     needed = missing + 1 - len(rare)
     if needed <= 0:
-        return rare, len(shingles) - len(rare)
+        return rare, len(shingles) - len(rare), len(rare)
     common_ones, found = shingles[common], [rare]
     for band in {len(shingles).bit_length(), (len(shingles) * 100 // PERCENT).bit_length()}:
         classes = (mix(common_ones) % np.uint64(max(1, (1 << band) // 8))).astype(np.int64)
@@ -111,19 +114,20 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
                 break
             found.append(mix(members[:-step][same] * np.uint64(3) + members[step:][same] + np.uint64(band)))
     # Signatures of pairs don't count shingles, so nothing is said about the rest.
-    return np.concatenate(found), len(shingles)
+    return np.concatenate(found), len(shingles), len(rare)
 
 
 def _index(frequent: np.ndarray):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WHITE_SPACE, fold_case=True)
-        schema = [("signature", pa.int64()), ("id", pa.int64()), ("n", pa.int32()), ("rest", pa.int32())]
+        schema = [("signature", pa.int64()), ("id", pa.int64()), ("n", pa.int32()), ("rest", pa.int32()), ("single", pa.bool_())]
         for batch in slices(batches):
             ids, sets = batch.column(0).to_numpy(), list(shingle_sets(batch.column(1), hasher))
-            found = [signatures(s, frequent) if len(s) else (s, 0) for s in sets]
-            sizes = [len(f) for f, _ in found]
-            n, rest = np.array([len(s) for s in sets], np.int32), np.array([r for _, r in found], np.int32)
-            yield _batch([np.concatenate([f for f, _ in found]).view(np.int64), *(np.repeat(x, sizes) for x in (ids, n, rest))], schema)
+            found = [signatures(s, frequent) if len(s) else (s, 0, 0) for s in sets]
+            sizes = [len(f) for f, _, _ in found]
+            n, rest = np.array([len(s) for s in sets], np.int32), np.array([r for _, r, _ in found], np.int32)
+            single = np.concatenate([np.arange(len(f)) < singles for f, _, singles in found])
+            yield _batch([np.concatenate([f for f, _, _ in found]).view(np.int64), *(np.repeat(x, sizes) for x in (ids, n, rest)), single], schema)
 
     return index
 
@@ -197,10 +201,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     others = copies.where("doc_id <> first_id").select(F.col("doc_id").alias("id"))
     distinct = join_checked(texts, others, ["id"], "left_anti")
-    index = distinct.mapInArrow(_index(known), "signature long, id long, n int, rest int")
-    group = W.partitionBy("signature")
-    shared = stored(index.withColumn("leader", F.min(F.struct("id", "n", "rest")).over(group)).withColumn("size", F.count("*").over(group)).where("size > 1").drop("size"), "signatures")
-
+    shared = _shared_signatures(distinct, known)
     led = _possible(shared.where("id <> leader.id").select(F.col("leader").alias("a"), F.struct("id", "n", "rest").alias("b")))
     best = stored(led.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b"), "leaders")
     links = verified(distinct, best)
@@ -213,6 +214,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def _shared_signatures(texts: DataFrame, known: np.ndarray) -> DataFrame:
+    """``signature, id, n, rest, leader`` of every set under a signature that several have.
+
+    ``known`` are the frequent shingles found so far. The leader is the set with the smallest id.
+    """
+    while True:
+        index = stored(texts.mapInArrow(_index(known), "signature long, id long, n int, rest int, single boolean"), "signature-index")
+        groups = index.groupBy("signature").agg(F.min(F.struct("id", "n", "rest")).alias("leader"), F.count("*").alias("size"), F.max("single").alias("single"))
+        groups = stored(groups.where("size > 1"), "signature-groups")
+        crowded = groups.where(F.col("single") & (F.col("size") >= CROWDED)).orderBy(F.desc("size"), "signature")
+        more = crowded.limit(max(0, FREQUENT_KEPT - len(known))).select("signature").toPandas()["signature"]
+        if not len(more):
+            # Both sides are written tables, so Spark can split a signature that many sets have.
+            return stored(join_checked(index.drop("single"), groups.select("signature", "leader"), ["signature"], "inner"), "signatures")
+        known = np.union1d(known, more.to_numpy(np.int64).view(np.uint64))
+
+
 def _possible(met: DataFrame) -> DataFrame:
     """Pairs (a, b) that can be similar, from one row for each signature they share.
 

@@ -81,10 +81,11 @@ def test_a_word_longer_than_a_chunk_has_one_fingerprint():
     assert codes[1] == codes[3] == codes[5]
 
 
-@pytest.mark.parametrize("frequent", [64, 2])
-def test_near_duplicates(docs, monkeypatch, frequent):
+@pytest.mark.parametrize(("frequent", "crowded"), [(64, 2000), (2, 2000), (64, 3)])
+def test_near_duplicates(docs, monkeypatch, frequent, crowded):
     monkeypatch.setattr(shingle_join, "FREQUENT", frequent)
     monkeypatch.setattr(shingle_join, "_SEEN_LOCALLY", min(8, frequent))
+    monkeypatch.setattr(shingle_join, "CROWDED", crowded)
     sets = {}
     for i, text in corpus():
         words = WORD.findall((text or "").translate(FOLD))
