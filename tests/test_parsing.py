@@ -38,6 +38,22 @@ def test_strings_and_times(spark):
     assert rows[3]["event_time"] is None and rows[3]["speed_kmph"] is None
 
 
+def test_infinite_numbers_and_times_without_a_date_are_null(spark):
+    rows = parsed(spark, ['{"latitude": "Infinity", "longitude": "-INF", "fuel_level_pct": 1e999, "speed_kmph": 4}',
+                          '{"event_time": "10:00", "speed_kmph": 5}', '{"event_time": " T9:30:00Z", "speed_kmph": 6}',
+                          '{"trip": {"event_time": "10:00"}, "event_time": "2024-01-01T10:00:00Z"}'])
+    assert [r["speed_kmph"] for r in rows[:3]] == [4, 5, 6]
+    assert [rows[0][f] for f in ("latitude", "longitude", "fuel_level_pct")] == [None] * 3
+    assert rows[1]["event_time"] is None and rows[2]["event_time"] is None
+    assert str(rows[3]["event_time"]) == "2024-01-01 10:00:00"
+
+
+def test_only_a_whole_json_object_is_read(spark):
+    bad = ["{'speed_kmph': 1}", '{"speed_kmph": 1} tail', '{"speed_kmph": 1} {"speed_kmph": 2}', '{"speed_kmph": 1}] }']
+    good = ['{"speed_kmph": 1, "trip": {"legs": [1, {"to": "}"}]}}', ' {"speed_kmph": 1} \n', '{"speed_kmph": 1, "vehicle_id": "}"}']
+    assert [r["speed_kmph"] for r in parsed(spark, bad + good)] == [None] * 4 + [1] * 3
+
+
 def test_unusable_bodies_give_all_null_rows_and_are_quarantined(spark):
     bad = ["not json", '{"vehicle_id": "x"', "[1, 2]", "{}", "null", "", None, '{"speed_kmph": 1.5}']
     good = ['{"speed_kmph": 1}']
