@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import quality
@@ -12,8 +12,9 @@ from fleetlake.operators.ingest import parse_messages
 from fleetlake.operators.lateness import attach_cutoffs, batch_cutoffs, batch_maxima
 from fleetlake.operators.upsert import latest_per_window
 from fleetlake.operators.windows import single_metric, window_metrics, window_of
-from fleetlake.plans.common import tables
+from fleetlake.plans.common import tables, write_and_read
 from fleetlake.schemas import BRONZE_COLUMNS, WINDOW_METRICS_COLUMNS
+from fleetlake.session import run_folder
 
 
 def parse_payload(spark: SparkSession, root: str) -> DataFrame:
@@ -90,14 +91,24 @@ def resolve_gold_from_batches(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_window(tables(spark, root).read("gold_window_batches")).select(*WINDOW_METRICS_COLUMNS)
 
 
+def with_stored_cutoffs(rows: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Each row with its micro-batch's index and cutoff, from two scans of ``rows``.
+
+    The maxima and cutoffs, one row per micro-batch, are written first. Spark then
+    knows their size: it broadcasts them if small and splits large batches if not.
+    """
+    spark = rows.sparkSession
+    maxima = write_and_read(batch_maxima(rows, counted), run_folder(spark, "batch-maxima"))
+    return attach_cutoffs(rows, write_and_read(batch_cutoffs(maxima), run_folder(spark, "batch-cutoffs")))
+
+
 def late_readings_report(spark: SparkSession, root: str) -> DataFrame:
     """Silver readings the gold stream discards as too late, with the cutoff each
     was compared with and the micro-batch it arrived in."""
     silver = tables(spark, root).read("silver_readings").select(
         "vehicle_id", "event_time", "ingestion_time"
     )
-    cutoffs = batch_cutoffs(batch_maxima(silver))
-    windowed = attach_cutoffs(silver, cutoffs).withColumn("window", window_of())
+    windowed = with_stored_cutoffs(silver).withColumn("window", window_of())
     late = F.col("cutoff").isNotNull() & (F.col("window.end") <= F.col("cutoff"))
     return windowed.where(late).withColumn("window_start", F.col("window.start")).select(
         "vehicle_id", "event_time", "ingestion_time", "batch_index", "window_start", "cutoff"

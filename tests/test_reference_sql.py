@@ -6,7 +6,7 @@ import os
 import pytest
 from compare import diff
 
-from fleetlake.plans import jobs, reports, serving
+from fleetlake.plans import jobs, reports, serving, vehicles
 from fleetlake.streaming import jobs as streams
 
 CASES = [
@@ -23,6 +23,9 @@ CASES = [
     (reports.duplicate_readings_report, reports.DUPLICATE_READINGS_SQL),
     (reports.resolve_gold_from_batches, reports.LATEST_PER_WINDOW_SQL),
     (reports.late_readings_report, reports.LATE_READINGS_SQL),
+    (vehicles.hot_engine_minutes, vehicles.HOT_ENGINE_MINUTES_SQL),
+    (vehicles.lateness_by_vehicle, vehicles.LATENESS_BY_VEHICLE_SQL),
+    (vehicles.vehicle_daily_summary, vehicles.VEHICLE_DAILY_SUMMARY_SQL),
     (jobs.silver_by_event_date, jobs.PARTITIONED_SILVER_SQL),
     (jobs.upsert_avg_speed, jobs.UPSERT_AVG_SPEED_SQL),
     (jobs.upsert_max_engine_temp, jobs.UPSERT_MAX_ENGINE_TEMP_SQL),
