@@ -69,7 +69,7 @@ def build_tables(items: list[tuple[str, str | None]], window: int) -> list[Patte
 
 
 def scan(words: list[bytes], tables: list[PatternTables]) -> tuple[list[dict], list[str]]:
-    """Merged word spans covered by occurrences, and the items they belong to."""
+    """Merged word spans covered by occurrences, and the named items they belong to."""
     found, items = [], set()
     for table in tables:
         for start, of in table.search(words):
@@ -81,7 +81,7 @@ def scan(words: list[bytes], tables: list[PatternTables]) -> tuple[list[dict], l
             spans[-1]["end"] = max(spans[-1]["end"], end)
         else:
             spans.append({"start": start, "end": end})
-    return spans, sorted(items)
+    return spans, sorted(items - {None})
 
 
 def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = 50_000_000) -> DataFrame:
@@ -111,7 +111,7 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, blo
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                     words = split_words(text.as_py())
                     spans, of = scan(words, tables)
-                    out.append((doc_id, len(words), spans, [x for x in of if x is not None]))
+                    out.append((doc_id, len(words), spans, of))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out, strict=True), _ARROW_TYPES, strict=True)] if out else [pa.array([], t) for t in _ARROW_TYPES],
                     names=["doc_id", "n_words", "spans", "item_ids"],

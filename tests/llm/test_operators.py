@@ -155,6 +155,13 @@ def test_benchmark_passages(spark, docs):
     assert {r["doc_id"] for r in decontamination.without_benchmark_passages(docs, benchmark).collect()} == set(dict(corpus())) - {5, 7}
 
 
+def test_a_document_with_passages_of_a_named_and_an_unnamed_item(spark):
+    docs = spark.createDataFrame([(1, "red fox runs, blue owl sleeps")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "red fox"), (None, "owl sleeps")], "item_id string, text string")
+    (found,) = decontamination.benchmark_spans(docs, benchmark).collect()
+    assert found["item_ids"] == ["a"] and [tuple(s) for s in found["spans"]] == [(0, 2), (4, 6)]
+
+
 def test_recurrent_lines(spark):
     rows = [(i, f"{prose(i, 12)}\nuser {i} logged in from port {i}\n\n{prose(100 + i, 9)}") for i in range(15)] + [(15, None), (16, "")]
     got = {r["doc_id"]: r for r in line_templates.drop_recurrent_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
