@@ -171,6 +171,18 @@ def test_recurrent_lines(spark):
         assert got[i]["text"] == "\n".join([lines[0], *lines[2:]]) and got[i]["n_dropped_lines"] == 1
 
 
+def test_two_recurrent_lines_with_the_same_length_and_beginning(spark):
+    notices = [f"this is a notice {prose(seed, 8)}" for seed in (51, 52)]
+    people = prose(53, 60).split()
+    for other in (15, 30):  # as frequent as the first, and more frequent
+        lines = [notices[0]] * 15 + [notices[1].replace(notices[1].split()[-1], people[i]) for i in range(other)]
+        lines += [f"this is a notice {prose(200 + i, 8)}" for i in range(40)]
+        rows = [(i, f"{prose(300 + i, 12)}\n{line}") for i, line in enumerate(lines)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        got = {r["doc_id"]: r["n_dropped_lines"] for r in line_templates.drop_recurrent_lines(docs).collect()}
+        assert {i for i, n in got.items() if n} == set(range(15 + other)) - {0, 15}
+
+
 def test_packing_round_trip(docs):
     folder = Path(os.environ["TOKENIZER_DIR"])
     reference = tokenizers.Tokenizer.from_file(str(folder / "byte_bpe_50k.json"))
