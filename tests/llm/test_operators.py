@@ -183,6 +183,19 @@ def test_two_recurrent_lines_with_the_same_length_and_beginning(spark):
         assert {i for i, n in got.items() if n} == set(range(15 + other)) - {0, 15}
 
 
+def test_longer_lines_recur_in_fewer_documents(spark):
+    long, copied = prose(61, 30), [prose(400 + i, 30) for i in range(4)]
+    texts = [f"{prose(500 + i, 60)}\nAll rights reserved.\n{i}\nSo it goes" for i in range(45)]
+    texts = [t if i < 30 else t.removesuffix("\nSo it goes") for i, t in enumerate(texts)]
+    texts += [f"{prose(600 + i, 60)}\n{long}" for i in range(2)]
+    texts += ["\n".join(copied), "\n".join([*copied[:3], prose(700, 30)])]  # a near copy stays whole
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in line_templates.drop_recurrent_lines(docs).collect():
+        i = r["doc_id"]
+        gone = {"All rights reserved."} if 0 < i < 45 else {long} if i == 46 else set()
+        assert r["text"] == "\n".join(line for line in texts[i].split("\n") if line not in gone)
+
+
 def test_packing_round_trip(docs):
     folder = Path(os.environ["TOKENIZER_DIR"])
     reference = tokenizers.Tokenizer.from_file(str(folder / "byte_bpe_50k.json"))
