@@ -47,7 +47,8 @@ class Policy:
 
 
 BASE = Policy("base", 1, ("too_few_words", "repeated_phrases"))
-STANDARD = Policy("standard", 1, tuple(RULES))
+# A long text, such as a book, is no worse for its length; the ledger still has that bit.
+STANDARD = Policy("standard", 2, tuple(rule for rule in RULES if rule != "too_many_words"))
 
 
 def measure(docs: DataFrame) -> DataFrame:

@@ -134,6 +134,13 @@ def test_quality_measures(docs):
         assert not (r["kept"] and r["base_failed"])
 
 
+def test_a_clean_book_is_good(spark):
+    book = spark.createDataFrame([(1, " ".join(f"word{i}" for i in range(100_001)))], "doc_id long, text string")
+    assert quality_rules.good_documents(book).count() == 1
+    bit = 1 << list(quality_rules.RULES).index("too_many_words")
+    assert quality_rules.ledger(book).first()["failures"] == bit
+
+
 def test_ablation_counts_rules(docs):
     entries = quality_rules.ledger(docs)
     bits = [r["failures"] for r in entries.collect()]
