@@ -10,6 +10,7 @@ from fleetlake.llm import (
     chat_snapshots,
     decontamination,
     language_id,
+    licence_scan,
     line_templates,
     packing,
     quality_rules,
@@ -80,3 +81,8 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document occurs in benchmark items."""
     return decontamination.overlap_report(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return licence_scan.licence_report(_table(spark, root, "documents"))
