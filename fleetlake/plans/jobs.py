@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators.cleanse import reject
 from fleetlake.operators.enrich import with_event_date
 from fleetlake.operators.ingest import to_bronze, unreadable_messages
-from fleetlake.operators.upsert import fold_snapshot, replace_upsert
+from fleetlake.operators.upsert import fold_snapshot
 from fleetlake.operators.windows import window_metrics
 from fleetlake.plans.common import silver_from_bronze, tables, write_and_read
 from fleetlake.schemas import SILVER_COLUMNS, WINDOW_METRICS_COLUMNS
@@ -84,28 +84,6 @@ def end_to_end_batch(spark: SparkSession, root: str) -> DataFrame:
     return _gold_from_written_silver(spark, f"{folder}/silver", folder)
 
 
-def _upsert(spark: SparkSession, root: str, target_name: str, metric: str) -> DataFrame:
-    t = tables(spark, root)
-    merged = replace_upsert(t.read_if_present(target_name), t.read("gold_window_batches"), metric)
-    # The merged table is a new version of the target; the old files stay as they were.
-    return write_and_read(merged, f"{run_folder(spark, 'upsert_' + metric)}/{target_name}")
-
-
-def upsert_avg_speed(spark: SparkSession, root: str) -> DataFrame:
-    """Merge per-batch speed windows into the gold speed table."""
-    return _upsert(spark, root, "gold_speed_5min", "avg_speed")
-
-
-def upsert_max_engine_temp(spark: SparkSession, root: str) -> DataFrame:
-    """Merge per-batch temperature windows into the gold temperature table."""
-    return _upsert(spark, root, "gold_engine_temp_5min", "max_engine_temp")
-
-
-def upsert_event_count(spark: SparkSession, root: str) -> DataFrame:
-    """Merge per-batch count windows into the gold count table."""
-    return _upsert(spark, root, "gold_event_count_5min", "event_count")
-
-
 def compact_gold_batches(spark: SparkSession, root: str) -> DataFrame:
     """Fold per-batch gold output into a new all-metric snapshot on top of the
     current gold tables, partitioned by the UTC date of window_start.
@@ -136,23 +114,6 @@ def publish_snapshot(spark: SparkSession, name: str, path: str) -> None:
 
 PARTITIONED_SILVER_SQL = "SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM silver_readings"
 
-
-def _upsert_sql(target: str, metric: str) -> str:
-    return f"""
-WITH src AS (SELECT vehicle_id, window_start, window_end, arg_max({metric}, batch_id) AS v
-             FROM gold_window_batches GROUP BY vehicle_id, window_start, window_end)
-SELECT coalesce(s.vehicle_id, t.vehicle_id) AS vehicle_id,
-  CASE WHEN s.vehicle_id IS NOT NULL THEN s.v ELSE t.{metric} END AS {metric},
-  coalesce(s.window_start, t.window_start) AS window_start, coalesce(s.window_end, t.window_end) AS window_end
-FROM {target} t FULL OUTER JOIN src s
-  ON t.vehicle_id = s.vehicle_id AND t.window_start = s.window_start AND t.window_end = s.window_end
-"""
-
-
-UPSERT_AVG_SPEED_SQL = _upsert_sql("gold_speed_5min", "avg_speed")
-UPSERT_MAX_ENGINE_TEMP_SQL = _upsert_sql("gold_engine_temp_5min", "max_engine_temp")
-UPSERT_EVENT_COUNT_SQL = _upsert_sql("gold_event_count_5min", "event_count")
-
 COMPACTED_SNAPSHOT_SQL = """
 WITH k AS (
   SELECT vehicle_id, window_start, window_end FROM gold_speed_5min

@@ -72,6 +72,9 @@ class TableRoot:
                 raise
             return None
 
+    def empty(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+
     def read_stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Incremental scan of a table: the files present now, then any added later.
 

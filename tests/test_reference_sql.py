@@ -6,7 +6,7 @@ import os
 import pytest
 from compare import diff
 
-from fleetlake.plans import jobs, reports, serving, vehicles
+from fleetlake.plans import gold, jobs, reports, serving, vehicles
 from fleetlake.streaming import jobs as streams
 
 CASES = [
@@ -27,9 +27,11 @@ CASES = [
     (vehicles.lateness_by_vehicle, vehicles.LATENESS_BY_VEHICLE_SQL),
     (vehicles.vehicle_daily_summary, vehicles.VEHICLE_DAILY_SUMMARY_SQL),
     (jobs.silver_by_event_date, jobs.PARTITIONED_SILVER_SQL),
-    (jobs.upsert_avg_speed, jobs.UPSERT_AVG_SPEED_SQL),
-    (jobs.upsert_max_engine_temp, jobs.UPSERT_MAX_ENGINE_TEMP_SQL),
-    (jobs.upsert_event_count, jobs.UPSERT_EVENT_COUNT_SQL),
+    (gold.upsert_avg_speed, gold.UPSERT_AVG_SPEED_SQL),
+    (gold.upsert_max_engine_temp, gold.UPSERT_MAX_ENGINE_TEMP_SQL),
+    (gold.upsert_event_count, gold.UPSERT_EVENT_COUNT_SQL),
+    (gold.gold_late_repair, gold.LATE_REPAIR_SQL),
+    (gold.gold_reconciliation, gold.RECONCILIATION_SQL),
     (jobs.compact_gold_batches, jobs.COMPACTED_SNAPSHOT_SQL),
     (serving.view_speed_5min, serving.SPEED_VIEW_SQL),
     (serving.view_engine_temp_5min, serving.ENGINE_TEMP_VIEW_SQL),

@@ -1,6 +1,6 @@
 import pytest
 
-from fleetlake.plans import jobs as batch_jobs
+from fleetlake.plans import gold
 from fleetlake.sources.tables import TableRoot
 from fleetlake.streaming import jobs
 
@@ -29,5 +29,5 @@ def test_window_metrics_are_equal_for_a_folder_table(spark, scratch, data_dir):
 def test_upsert_creates_a_missing_target(spark, scratch, data_dir):
     batches = spark.read.parquet(f"{data_dir}/sf0.001/gold_window_batches.parquet")
     batches.write.parquet(f"{scratch}/gold_window_batches.parquet")
-    created = batch_jobs.upsert_avg_speed(spark, scratch)
+    created = gold.upsert_avg_speed(spark, scratch)
     assert created.count() == batches.select("vehicle_id", "window_start").distinct().count()
