@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.payload import object_fields
 from fleetlake.operators import quality
 from fleetlake.operators.cleanse import keep_earliest, reject, stage_counts, validate
 from fleetlake.operators.enrich import to_silver
@@ -13,7 +16,7 @@ from fleetlake.operators.lateness import attach_cutoffs, batch_cutoffs, batch_ma
 from fleetlake.operators.upsert import latest_per_window
 from fleetlake.operators.windows import single_metric, window_metrics, window_of
 from fleetlake.plans.common import tables, write_and_read
-from fleetlake.schemas import BRONZE_COLUMNS, WINDOW_METRICS_COLUMNS
+from fleetlake.schemas import BRONZE_COLUMNS, PAYLOAD_FIELDS, WINDOW_METRICS_COLUMNS
 from fleetlake.session import run_folder
 
 
@@ -22,6 +25,24 @@ def parse_payload(spark: SparkSession, root: str) -> DataFrame:
     return parse_messages(tables(spark, root).read("telemetry_messages"))
 
 
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field name that producers send, with how often, how often null, and how often its value is lost.
+
+    A value is lost if bronze has no such field or the value does not fit the field's type.
+    """
+    messages = tables(spark, root).read("telemetry_messages")
+    # Of a name that repeats within one object, the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = parse_messages(messages.withColumn("object", object_fields()), keep=("object",))
+    fields = parsed.where("object IS NOT NULL").lateralJoin(spark.tvf.variant_explode(F.col("object").outer())).where("key IS NOT NULL")
+    in_schema = F.col("key").isin(*PAYLOAD_FIELDS)
+    read = reduce(lambda found, name: found.when(F.col("key") == name, F.col(name).isNotNull()), PAYLOAD_FIELDS, F.when(F.lit(False), False))
+    lost = ~F.is_variant_null("value") & ~F.coalesce(read, F.lit(False))
+    return fields.groupBy(F.col("key").alias("field"), in_schema.alias("in_schema")).agg(
+        F.count(F.lit(1)).alias("message_count"), F.count_if(F.is_variant_null("value")).alias("null_count"), F.count_if(lost).alias("lost_count")
+    )
+
+
 def validate_readings(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows passing the required-field and range rules, before deduplication."""
     return validate(tables(spark, root).read("bronze_readings")).select(*BRONZE_COLUMNS)

@@ -2,6 +2,7 @@ from fixtures import GOLDEN_MESSAGES, GOLDEN_STAMP, messages_df
 from pyspark.sql import functions as F
 
 from fleetlake.operators.ingest import parse_messages, to_bronze, unreadable_messages
+from fleetlake.plans.reports import payload_field_profile
 
 
 # Every message body in this module is made up for the test.
@@ -69,3 +70,33 @@ def test_bronze_keeps_every_message(spark):
     bronze = to_bronze(messages_df(spark, GOLDEN_MESSAGES), F.lit(GOLDEN_STAMP).cast("timestamp"))
     assert bronze.count() == 17
     assert bronze.columns[-1] == "ingestion_time"
+
+
+def test_text_fields_take_text_and_numbers_only(spark):
+    bodies = ['{"vehicle_id": true, "producer_id": {"a": 1}, "speed_kmph": 1}', '{"vehicle_id": [1], "producer_id": false, "speed_kmph": 1}',
+              '{"vehicle_id": "true", "producer_id": "[1]", "speed_kmph": 1}', '{"vehicle_id": 17, "producer_id": "{", "speed_kmph": 1}']
+    rows = parsed(spark, bodies)
+    assert [(r["vehicle_id"], r["producer_id"]) for r in rows] == [(None, None), (None, None), ("true", "[1]"), ("17", "{")]
+    assert [r["speed_kmph"] for r in rows] == [1] * 4
+
+
+def test_names_of_numbers_outside_quotes_are_no_json(spark):
+    bad = ['{"speed_kmph": 1, "latitude": NaN}', '{"latitude":-Infinity, "speed_kmph": 1}', '{"speed_kmph": 1, "trip": [NaN]}']
+    good = ['{"speed_kmph": 1, "producer_id": "speed: NaN"}', '{"speed_kmph": 1, "latitude": "NaN"}']
+    assert [r["speed_kmph"] for r in parsed(spark, bad + good)] == [None] * 3 + [1] * 2
+
+
+def test_field_profile(spark, scratch):
+    bodies = ['{"speed_kmph": 72.5, "Speed_KMPH": 1, "new field": {"a": [1]}}', '{"speed_kmph": 72, "vehicle_id": null, "Speed_KMPH": null}',
+              '{"fuel_level_pct": "NaN", "latitude": "1.5"}', '{"speed_kmph": 1, "speed_kmph": 2}', '{"speed_kmph": 1} tail', '[{"speed_kmph": 1}]',
+              '{"speed_kmph": 1}, "end"', "{}", "null", "", None]
+    messages_df(spark, bodies).write.parquet(f"{scratch}/telemetry_messages.parquet")
+    rows = {r.field: tuple(r)[1:] for r in payload_field_profile(spark, scratch).collect()}
+    assert rows == {
+        "speed_kmph": (True, 3, 0, 1),
+        "Speed_KMPH": (False, 2, 1, 1),
+        "new field": (False, 1, 0, 1),
+        "vehicle_id": (True, 1, 1, 0),
+        "fuel_level_pct": (True, 1, 0, 0),
+        "latitude": (True, 1, 0, 1),
+    }

@@ -23,10 +23,14 @@ def a_time(value):
     return found if found.tzinfo else found.replace(tzinfo=UTC)
 
 
+def no_number(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def payload(body):
     """The typed fields of one body; None if it is not valid UTF-8."""
     try:
-        found = json.loads((body or b"").decode())
+        found = json.loads((body or b"").decode(), parse_constant=no_number)
     except UnicodeDecodeError:
         return None
     except ValueError:
@@ -42,8 +46,8 @@ def payload(body):
             value = value if number and isinstance(value, int) and abs(value) < 2**31 else None
         elif name in ("fuel_level_pct", "latitude", "longitude"):
             value = float(value) if number or value == "NaN" else None
-        elif value is not None and not isinstance(value, str):
-            value = json.dumps(value)
+        elif not isinstance(value, str):
+            value = json.dumps(value) if number else None
         out[name] = value
     return out
 
@@ -114,3 +118,22 @@ def test_window_values_from_messages(spark, data_dir, tmp_path):
     windows = windows_of([p | {"ingestion_time": 0} for p in parsed if p is not None])
     assert windows
     check_windows(jobs.end_to_end_batch(spark, str(tmp_path)), windows)
+
+
+def test_field_profile_of_all_messages(spark, data_dir):
+    bodies = pq.read_table(f"{data_dir}/sf0.001/telemetry_messages.parquet")["body"].to_pylist()
+    found = defaultdict(lambda: [0, 0, 0])
+    for body in bodies:
+        fields = payload(body)
+        try:
+            sent = json.loads((body or b"").decode(), parse_constant=no_number)
+        except ValueError:
+            continue
+        for name, value in sent.items() if isinstance(sent, dict) else ():
+            counts = found[name]
+            counts[0] += 1
+            counts[1] += value is None
+            counts[2] += value is not None and fields.get(name) is None
+    rows = reports.payload_field_profile(spark, f"{data_dir}/sf0.001").collect()
+    assert {r.field: [r.message_count, r.null_count, r.lost_count] for r in rows} == found and len(rows) == len(found)
+    assert {r.field for r in rows if r.in_schema} == set(FIELDS)
