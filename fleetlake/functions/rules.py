@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from fleetlake import config
 
 
+# Why a reading may be rejected, in the order in which the rules apply.
+REJECTION_REASONS = ("missing_field", "speed_out_of_range", "temperature_out_of_range")
+
+
 def has_required_fields(fields=config.REQUIRED_FIELDS) -> Column:
     """All required fields present."""
     cond = F.lit(True)
@@ -43,8 +47,5 @@ def valid_predicate() -> Column:
 
 def rejection_reason() -> Column:
     """First rule a reading breaks, or NULL when it passes all of them."""
-    return (
-        F.when(~has_required_fields(), F.lit("missing_field"))
-        .when(~speed_in_range(), F.lit("speed_out_of_range"))
-        .when(~temperature_in_range(), F.lit("temperature_out_of_range"))
-    )
+    missing, speed, temperature = REJECTION_REASONS
+    return F.when(~has_required_fields(), missing).when(~speed_in_range(), speed).when(~temperature_in_range(), temperature)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions.derive import vehicle_key
 from fleetlake.functions.rules import valid_predicate
+from fleetlake.operators.activity import SUMMARY, activity_by_period, hourly_summaries, merged
 from fleetlake.operators.lateness import on_time_reading
-from fleetlake.plans.common import tables
+from fleetlake.plans.common import tables, write_and_read
+from fleetlake.plans.movement import VEHICLE_KEY_SQL
 from fleetlake.plans.reports import _VALID, SILVER_WITH_CUTOFFS_SQL, late_readings_report, with_stored_cutoffs
+from fleetlake.session import run_folder
+from fleetlake.sources.dated_table import DatedTable, days_of, in_days
 
 WINDOW_MINUTES = 5
 WINDOWS_PER_HOUR = 60 // WINDOW_MINUTES
@@ -76,6 +82,40 @@ def vehicle_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def add_activity(table: DatedTable, readings: DataFrame) -> None:
+    """Add readings to the stored hourly summaries; earlier readings are not needed again."""
+    new = write_and_read(hourly_summaries(readings), f"{run_folder(table.spark, 'activity')}/hours")
+    days = days_of(new, "hour")
+    if table.exists():
+        new = merged(new.unionByName(table.rows().where(in_days(days)).select(*SUMMARY)), "hour")
+    table.replace_days(new, days)
+
+
+def fleet_activity_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Active vehicles and typical speeds per day and week, answered from stored hourly summaries."""
+    readings = tables(spark, root).read("silver_readings")
+    table = DatedTable(spark, f"maintained.activity_{uuid.uuid4().hex[:12]}", "hour")
+    add_activity(table, readings)
+    stored = table.rows() if table.exists() else hourly_summaries(readings)
+    return activity_by_period(stored)
+
+
+def vehicle_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Write the vehicle dimension: every spelling of a vehicle id with the key of its vehicle.
+
+    The figures cover all spellings of the vehicle. Readings are summed up per spelling
+    before spellings meet.
+    """
+    silver = tables(spark, root).read("silver_readings")
+    spellings = silver.groupBy("vehicle_id").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n"))
+    together = Window.partitionBy("vehicle_key")
+    dimension = spellings.withColumn("vehicle_key", vehicle_key()).select(
+        "vehicle_id", "vehicle_key", F.min("first").over(together).alias("first_seen"),
+        F.max("last").over(together).alias("last_seen"), F.sum("n").over(together).alias("reading_count"),
+    )
+    return write_and_read(dimension, f"{run_folder(spark, 'vehicle_dimension')}/vehicles")
+
+
 # Reference SQL (DuckDB dialect) of the reports above, used by the test suite.
 
 HOT_ENGINE_MINUTES_SQL = """
@@ -112,3 +152,11 @@ FROM gold_speed_5min FULL JOIN gold_engine_temp_5min USING (vehicle_id, window_s
   FULL JOIN gold_event_count_5min USING (vehicle_id, window_start, window_end)
 GROUP BY ALL
 """
+
+VEHICLE_DIMENSION_SQL = f"""
+WITH spellings AS (
+  SELECT vehicle_id, {VEHICLE_KEY_SQL} AS vehicle_key, min(event_time) AS a, max(event_time) AS b, count(*) AS n
+  FROM silver_readings GROUP BY vehicle_id)
+SELECT vehicle_id, vehicle_key, min(a) OVER w AS first_seen, max(b) OVER w AS last_seen, CAST(sum(n) OVER w AS BIGINT) AS reading_count
+FROM spellings WINDOW w AS (PARTITION BY vehicle_key)
+"""

@@ -55,8 +55,8 @@ def run_bronze(spark: SparkSession, messages: DataFrame, layout: Layout) -> None
     await_drained(start_bronze(messages, layout.bronze, layout.checkpoint("bronze"), query_name=None))
 
 
-def run_silver(spark: SparkSession, bronze: DataFrame, layout: Layout, max_ahead: str | None = None, after_write=None) -> None:
-    handler = SilverIncrement(layout.silver, layout.state("silver"), config.LATENESS, max_ahead, after_write)
+def run_silver(spark: SparkSession, bronze: DataFrame, layout: Layout, max_ahead: str | None = None, after_write=None, metrics_path: str | None = None) -> None:
+    handler = SilverIncrement(layout.silver, layout.state("silver"), config.LATENESS, max_ahead, after_write, metrics_path)
     await_drained(start_foreach(bronze, handler, layout.checkpoint("silver"), query_name=SILVER_QUERY_NAME))
 
 
@@ -128,6 +128,14 @@ def future_skew_guard(spark: SparkSession, root: str) -> DataFrame:
     return read_silver(spark, layout)
 
 
+def stream_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch of the silver stream: rows read, rejected under each rule, late, repeated and kept."""
+    t = _root(spark, root)
+    folder = run_folder(spark, "stream_quality_metrics")
+    run_silver(spark, t.read_stream("bronze_readings"), Layout(folder), metrics_path=f"{folder}/metrics")
+    return spark.read.parquet(f"{folder}/metrics").drop("trigger")
+
+
 # --- gold --------------------------------------------------------------------
 
 
@@ -260,3 +268,27 @@ SELECT vehicle_id, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
   avg(speed_kmph) AS avg_speed, max(engine_temp_c) AS max_engine_temp, count(*) AS event_count
 FROM silver_readings GROUP BY 1, 2, 3
 """
+
+STREAM_QUALITY_SQL = """
+WITH labelled AS (
+  SELECT *, CASE
+    WHEN vehicle_id IS NULL OR event_time IS NULL OR speed_kmph IS NULL OR engine_temp_c IS NULL THEN 'missing_field'
+    WHEN speed_kmph <= 0 OR speed_kmph > 250 THEN 'speed_out_of_range'
+    WHEN engine_temp_c < 60 OR engine_temp_c > 120 THEN 'temperature_out_of_range' ELSE 'valid' END AS outcome
+  FROM bronze_readings),
+cutoffs AS (
+  SELECT ingestion_time, row_number() OVER w - 1 AS batch_index,
+    max(batch_max) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 10 MINUTE AS cutoff
+  FROM (SELECT ingestion_time, max(event_time) FILTER (WHERE outcome = 'valid') AS batch_max FROM labelled GROUP BY 1)
+  WINDOW w AS (ORDER BY ingestion_time)),
+decided AS (
+  SELECT * EXCLUDE outcome, CASE WHEN outcome = 'valid' AND event_time <= cutoff THEN 'late' ELSE outcome END AS outcome
+  FROM labelled JOIN cutoffs USING (ingestion_time)),
+placed AS (SELECT *, row_number() OVER (PARTITION BY vehicle_id, event_time, outcome ORDER BY ingestion_time) AS place FROM decided)
+SELECT batch_index, ingestion_time, count(*) AS rows_read, count(*) FILTER (WHERE outcome = 'missing_field') AS missing_field,
+  count(*) FILTER (WHERE outcome = 'speed_out_of_range') AS speed_out_of_range,
+  count(*) FILTER (WHERE outcome = 'temperature_out_of_range') AS temperature_out_of_range,
+  count(*) FILTER (WHERE outcome = 'late') AS late, count(*) FILTER (WHERE outcome = 'valid' AND place > 1) AS repeated,
+  count(*) FILTER (WHERE outcome = 'valid' AND place = 1) AS kept
+FROM placed GROUP BY ALL
+"""

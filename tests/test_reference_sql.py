@@ -6,7 +6,7 @@ import os
 import pytest
 from compare import diff
 
-from fleetlake.plans import gold, jobs, reports, serving, vehicles
+from fleetlake.plans import gold, jobs, movement, reports, serving, vehicles
 from fleetlake.streaming import jobs as streams
 
 CASES = [
@@ -26,6 +26,9 @@ CASES = [
     (vehicles.hot_engine_minutes, vehicles.HOT_ENGINE_MINUTES_SQL),
     (vehicles.lateness_by_vehicle, vehicles.LATENESS_BY_VEHICLE_SQL),
     (vehicles.vehicle_daily_summary, vehicles.VEHICLE_DAILY_SUMMARY_SQL),
+    (vehicles.vehicle_dimension, vehicles.VEHICLE_DIMENSION_SQL),
+    (movement.vehicle_trips, movement.VEHICLE_TRIPS_SQL),
+    (movement.vehicle_encounters, movement.VEHICLE_ENCOUNTERS_SQL),
     (jobs.silver_by_event_date, jobs.PARTITIONED_SILVER_SQL),
     (gold.upsert_avg_speed, gold.UPSERT_AVG_SPEED_SQL),
     (gold.upsert_max_engine_temp, gold.UPSERT_MAX_ENGINE_TEMP_SQL),
@@ -42,6 +45,7 @@ CASES = [
     (streams.gold_event_count_stream, streams.STREAMED_EVENT_COUNT_SQL),
     (streams.window_metrics_stream, streams.STREAMED_WINDOW_METRICS_SQL),
     (streams.window_update_batches_stream, streams.WINDOW_UPDATE_BATCHES_SQL),
+    (streams.stream_quality_metrics, streams.STREAM_QUALITY_SQL),
     (streams.gold_backfill, streams.BACKFILLED_WINDOW_METRICS_SQL),
 ]
 
