@@ -19,36 +19,11 @@ its prefix maximum is computed per day of ingestion, then over days.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlake import config
 
-MARKS_SCHEMA = T.StructType(
-    [
-        T.StructField("ingestion_time", T.TimestampType()),
-        T.StructField("batch_index", T.LongType()),
-        T.StructField("prefix_max", T.TimestampType()),
-        T.StructField("cutoff", T.TimestampType()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class Progress:
-    """What a stream carries between triggers: how many batches it has seen, the
-    running maximum event time through its last two batches, and the last
-    batch's ingestion time. Times are microseconds since the epoch, as a Python
-    datetime holds no year above 9999 and depends on the driver's time zone."""
-
-    batches: int = 0
-    prefix_max_before_last: int | None = None
-    prefix_max_last: int | None = None
-    last_ingestion_time: int | None = None
-
 
 def batch_maxima(rows: DataFrame, counted: Column | None = None, batch_col: str = "ingestion_time") -> DataFrame:
     """One row per micro-batch: the greatest event time among its counted rows.
@@ -60,14 +35,8 @@ def batch_maxima(rows: DataFrame, counted: Column | None = None, batch_col: str
     return rows.groupBy(F.col(batch_col).alias("ingestion_time")).agg(F.max(t).alias("batch_max"))
 
 
-def batch_cutoffs(maxima: DataFrame, lateness: str = config.LATENESS, progress: Progress | None = None) -> DataFrame:
-    """Index, running maximum and cutoff of every micro-batch in ``maxima``.
-
-    ``progress`` continues the numbering and the running maximum of batches
-    already processed by an earlier trigger.
-    """
-    progress = progress or Progress()
-    spark = maxima.sparkSession
+def batch_cutoffs(maxima: DataFrame, lateness: str = config.LATENESS) -> DataFrame:
+    """Index, running maximum and cutoff of every micro-batch in ``maxima``, which holds all from the first."""
     day = F.date_trunc("day", "ingestion_time")
     in_day = Window.partitionBy("_day").orderBy("ingestion_time")
     local = maxima.withColumn("_day", day).select(
@@ -86,19 +55,10 @@ def batch_cutoffs(maxima: DataFrame, lateness: str = config.LATENESS, progress:
     )
     indexed = local.join(days, "_day").select(
         "ingestion_time",
-        (F.col("_offset") + F.col("_local_index") + F.lit(progress.batches)).cast("bigint").alias("batch_index"),
-        F.greatest(F.col("_before_day"), F.col("_local_max"), _ts(progress.prefix_max_last)).alias("prefix_max"),
-    )
-    carried = spark.createDataFrame(
-        [
-            (progress.batches - 2, progress.prefix_max_before_last),
-            (progress.batches - 1, progress.prefix_max_last),
-        ],
-        "batch_index bigint, micros bigint",
-    ).where(F.col("batch_index") >= 0).select("batch_index", F.timestamp_micros("micros").alias("prefix_max"))
-    earlier = indexed.select("batch_index", "prefix_max").unionByName(carried).select(
-        (F.col("batch_index") + 2).alias("batch_index"), F.col("prefix_max").alias("_lagged")
+        (F.col("_offset") + F.col("_local_index")).cast("bigint").alias("batch_index"),
+        F.greatest("_before_day", "_local_max").alias("prefix_max"),
     )
+    earlier = indexed.select((F.col("batch_index") + 2).alias("batch_index"), F.col("prefix_max").alias("_lagged"))
     with_cutoff = indexed.join(earlier, "batch_index", "left")
     return with_cutoff.select(
         "ingestion_time",
@@ -108,10 +68,6 @@ def batch_cutoffs(maxima: DataFrame, lateness: str = config.LATENESS, progress:
     )
 
 
-def _ts(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
-
-
 def attach_cutoffs(rows: DataFrame, cutoffs: DataFrame, batch_col: str = "ingestion_time") -> DataFrame:
     """Each row with its micro-batch's index and cutoff.
 
@@ -133,50 +89,6 @@ def on_time_window() -> Column:
     return F.col("cutoff").isNull() | (F.col("window_end") > F.col("cutoff"))
 
 
-def progress_after(cutoffs: DataFrame, before: Progress | None = None) -> Progress:
-    """Carry-over for the next trigger: a handful of scalars read from the
-    (one row per micro-batch) cutoff table."""
-    before = before or Progress()
-    times = [F.unix_micros(c).alias(c) for c in ("prefix_max", "ingestion_time")]
-    last_two = cutoffs.orderBy(F.col("batch_index").desc()).limit(2).select("batch_index", *times).collect()
-    if not last_two:
-        return before
-    last = last_two[0]
-    if len(last_two) == 2:
-        before_last = last_two[1]["prefix_max"]
-    else:
-        before_last = before.prefix_max_last
-    return Progress(
-        batches=int(last["batch_index"]) + 1,
-        prefix_max_before_last=before_last,
-        prefix_max_last=last["prefix_max"],
-        last_ingestion_time=last["ingestion_time"],
-    )
-
-
-def eviction_time(progress: Progress, lateness: str = config.LATENESS) -> Column:
-    """State older than this can never change again: the next batch's cutoff is
-    at least the running maximum before the last batch, minus the lateness.
-    NULL while there is no such maximum yet."""
-    return _ts(progress.prefix_max_before_last) - F.expr(f"INTERVAL {lateness}")
-
-
-def still_open(col: str, progress: Progress, lateness: str = config.LATENESS) -> Column:
-    """State entries to keep: newer than the eviction time, or all while it is unknown."""
-    evict = eviction_time(progress, lateness)
-    return evict.isNull() | (F.col(col) > evict)
-
-
-WINDOW_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("vehicle_id", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("speed_sum", T.DoubleType()),
-        T.StructField("temp_max", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
 WINDOW_KEY = ["vehicle_id", "window_start", "window_end"]
 
 
@@ -190,38 +102,17 @@ def window_partials(kept: DataFrame) -> DataFrame:
     )
 
 
-def with_prior_state(partials: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """Partials plus the carried totals of still-open windows, as batch index -1."""
-    if prior is None:
-        return partials
-    carried = prior.select(*WINDOW_KEY, F.lit(-1).cast("bigint").alias("batch_index"), "speed_sum", "temp_max", "n")
-    return partials.unionByName(carried)
-
-
 def running_window_updates(partials: DataFrame) -> DataFrame:
     """Per micro-batch and window it touched: the window's metrics over its kept
     rows in all batches up to and including that one.
 
     The running totals are a window function partitioned by the gold key, so
-    each window's history is processed on its own; carried rows (index -1)
-    feed the totals but are not emitted.
+    each window's history is processed on its own. Earlier totals may come as
+    rows with index -1; they feed the totals but are not emitted.
     """
     w = Window.partitionBy(*WINDOW_KEY).orderBy("batch_index").rowsBetween(Window.unboundedPreceding, 0)
     running = partials.select(
-        "batch_index",
-        *WINDOW_KEY,
-        (F.sum("speed_sum").over(w) / F.sum("n").over(w)).alias("avg_speed"),
-        F.max("temp_max").over(w).alias("max_engine_temp"),
-        F.sum("n").over(w).cast("bigint").alias("event_count"),
-    )
-    return running.where(F.col("batch_index") >= 0)
-
-
-def window_totals(partials: DataFrame) -> DataFrame:
-    """Totals per window over all partials: the state carried to the next trigger."""
-    return partials.groupBy(*WINDOW_KEY).agg(
-        F.sum("speed_sum").alias("speed_sum"),
-        F.max("temp_max").alias("temp_max"),
-        F.sum("n").cast("bigint").alias("n"),
+        "batch_index", *WINDOW_KEY, F.sum("speed_sum").over(w).alias("speed_sum"),
+        F.max("temp_max").over(w).alias("max_engine_temp"), F.sum("n").over(w).alias("event_count"),
     )
-
+    return running.where("batch_index >= 0").withColumn("avg_speed", F.col("speed_sum") / F.col("event_count"))

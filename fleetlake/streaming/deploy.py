@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import config
 from fleetlake.schemas import BRONZE_SCHEMA
-from fleetlake.streaming.increments import GoldIncrement, SilverIncrement, over_committed_silver
-from fleetlake.streaming.jobs import SILVER_QUERY_NAME, Layout, silver_commits
+from fleetlake.streaming.increments import GoldIncrement, SilverIncrement, over_finished_silver
+from fleetlake.streaming.jobs import SILVER_QUERY_NAME, Layout, finished_silver
 from fleetlake.streaming.runner import read_stream_folder, start_bronze, start_foreach
-from fleetlake.streaming.state import COMMIT_SCHEMA, TriggerState
 
 
 @dataclass
@@ -45,31 +44,29 @@ def start_pipeline(
 ) -> RunningPipeline:
     """Start bronze, silver and gold under ``folder``; restartable from there.
 
-    Each stream takes only what the one before it has committed, without a
-    per-trigger file limit, so a trigger always holds whole ingestion batches. Gold is
-    compacted into a snapshot every ``compact_every`` triggers. With ``max_ahead``,
+    Each stream takes only what the one before it has finished, without a
+    per-trigger file limit, so a trigger always holds whole ingestion batches. Gold's
+    small folders are compacted every ``compact_every`` triggers. With ``max_ahead``,
     readings stamped further than that after their ingestion are discarded.
     """
     layout = Layout(folder)
     # A stream source needs its folder to exist; the hidden marker is skipped by file listings.
-    commits = TriggerState(spark, layout.state("silver")).commits_path
-    for path, schema in ((layout.bronze, BRONZE_SCHEMA), (commits, COMMIT_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/_created")
+    spark.createDataFrame([], BRONZE_SCHEMA).write.mode("ignore").parquet(f"{layout.bronze}/_created")
     bronze = start_bronze(
         messages, layout.bronze, layout.checkpoint("bronze"), available_now=False, interval=interval,
         query_name="bronze_vehicle_stream",
     )
     silver = start_foreach(
         read_stream_folder(spark, layout.bronze, BRONZE_SCHEMA),
-        SilverIncrement(layout.silver, layout.state("silver"), config.LATENESS, max_ahead),
+        SilverIncrement(layout.silver, layout.seen("silver"), config.LATENESS, max_ahead),
         layout.checkpoint("silver"),
         available_now=False,
         interval=interval,
         query_name=SILVER_QUERY_NAME,
     )
     gold = start_foreach(
-        silver_commits(spark, layout),
-        over_committed_silver(GoldIncrement(layout.gold, layout.state("gold"), compact_every=compact_every), layout.silver),
+        finished_silver(spark, layout),
+        over_finished_silver(GoldIncrement(layout.gold, layout.seen("gold"), compact_every=compact_every), layout.silver),
         layout.checkpoint("gold"),
         available_now=False,
         interval=interval,

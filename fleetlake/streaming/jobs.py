@@ -15,20 +15,21 @@ from fleetlake.operators.windows import window_metrics
 from fleetlake.plans.serving import publish_store, reported_metrics
 from fleetlake.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, WINDOW_METRICS_COLUMNS
 from fleetlake.session import ensure_utc, run_folder
-from fleetlake.sources.gold_store import GoldStore, batch_rows
+from fleetlake.sources.gold_store import GoldStore
 from fleetlake.sources.tables import TableRoot
-from fleetlake.streaming.increments import GoldIncrement, SilverIncrement, over_committed_silver
+from fleetlake.streaming.increments import GoldIncrement, SilverIncrement, over_finished_silver
 from fleetlake.streaming.runner import (
     await_drained,
     read_stream_folder,
     start_bronze,
     start_foreach,
 )
-from fleetlake.streaming.state import COMMIT_SCHEMA, TriggerState
 
 # Name under which the silver stream reports its progress.
 SILVER_QUERY_NAME = "silver_vehicle_stream"
 
+_TRIGGER = "CAST(_metadata.file_name AS BIGINT)"
+
 
 class Layout:
     """Where one run of the pipeline keeps its tables, state and checkpoints."""
@@ -42,8 +43,9 @@ class Layout:
     def checkpoint(self, stage: str) -> str:
         return f"{self.folder}/_checkpoints/{stage}"
 
-    def state(self, stage: str) -> str:
-        return f"{self.folder}/_state/{stage}"
+    def seen(self, stage: str) -> str:
+        """The table of ingestion batches that a stage has seen."""
+        return f"{self.folder}/seen_by_{stage}"
 
 
 def _root(spark: SparkSession, root: str) -> TableRoot:
@@ -56,12 +58,12 @@ def run_bronze(spark: SparkSession, messages: DataFrame, layout: Layout) -> None
 
 
 def run_silver(spark: SparkSession, bronze: DataFrame, layout: Layout, max_ahead: str | None = None, after_write=None, metrics_path: str | None = None) -> None:
-    handler = SilverIncrement(layout.silver, layout.state("silver"), config.LATENESS, max_ahead, after_write, metrics_path)
+    handler = SilverIncrement(layout.silver, layout.seen("silver"), config.LATENESS, max_ahead, after_write, metrics_path)
     await_drained(start_foreach(bronze, handler, layout.checkpoint("silver"), query_name=SILVER_QUERY_NAME))
 
 
 def run_gold(spark: SparkSession, readings: DataFrame, layout: Layout, from_bronze: bool = False, after_write=None) -> None:
-    handler = GoldIncrement(layout.gold, layout.state("gold"), from_bronze=from_bronze, after_write=after_write)
+    handler = GoldIncrement(layout.gold, layout.seen("gold"), from_bronze=from_bronze, after_write=after_write)
     await_drained(start_foreach(readings, handler, layout.checkpoint("gold")))
 
 
@@ -70,21 +72,28 @@ def read_bronze(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The silver rows of all committed triggers."""
-    committed = TriggerState(spark, layout.state("silver")).commits().select(F.col("trigger").alias("silver_batch"))
-    return spark.read.parquet(layout.silver).join(committed, "silver_batch", "left_semi").select(*SILVER_COLUMNS)
+    """The silver rows of all finished triggers."""
+    last = spark.read.text(finished_triggers(layout)).agg(F.expr(f"max({_TRIGGER})")).first()[0]
+    return spark.read.parquet(layout.silver).where(F.col("silver_batch") <= F.lit(last)).select(*SILVER_COLUMNS)
+
+
+def finished_triggers(layout: Layout) -> str:
+    """The files in which Spark's checkpoint of the silver stream notes each finished trigger.
+
+    As a pattern, because the folder appears with the first of them.
+    """
+    return f"{layout.checkpoint('silver')}/commits/[0-9]*"
 
 
-def silver_commits(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The silver stream's commit rows as a stream source."""
-    path = TriggerState(spark, layout.state("silver")).commits_path
-    return read_stream_folder(spark, path, COMMIT_SCHEMA, recursive=True)
+def finished_silver(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The silver stream's triggers as a stream, each once it is finished."""
+    return spark.readStream.text(finished_triggers(layout)).selectExpr(f"{_TRIGGER} AS silver_batch")
 
 
 def run_gold_behind_silver(spark: SparkSession, layout: Layout) -> None:
-    """Gold from what the silver stream of the same layout has committed."""
-    handler = over_committed_silver(GoldIncrement(layout.gold, layout.state("gold")), layout.silver)
-    await_drained(start_foreach(silver_commits(spark, layout), handler, layout.checkpoint("gold")))
+    """Gold from what the silver stream of the same layout has finished."""
+    handler = over_finished_silver(GoldIncrement(layout.gold, layout.seen("gold")), layout.silver)
+    await_drained(start_foreach(finished_silver(spark, layout), handler, layout.checkpoint("gold")))
 
 
 # --- bronze ------------------------------------------------------------------
@@ -207,8 +216,8 @@ def gold_backfill(spark: SparkSession, root: str) -> DataFrame:
     layout = Layout(run_folder(spark, "gold_backfill"))
 
     def write(silver: DataFrame, trigger: int) -> None:
-        metrics = window_metrics(silver).withColumn("batch_index", F.lit(trigger))
-        GoldStore(silver.sparkSession, layout.gold).write_batches(batch_rows(metrics), trigger)
+        metrics = window_metrics(silver).withColumn("batch_id", F.lit(trigger).cast("long"))
+        GoldStore(silver.sparkSession, layout.gold).write_batches(metrics, trigger)
 
     for _ in range(2):
         await_drained(start_foreach(t.read_stream("silver_readings"), write, layout.checkpoint("gold")))

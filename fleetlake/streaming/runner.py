@@ -24,16 +24,10 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def read_stream_folder(
-    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None, recursive: bool = False
+    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Incremental scan of a folder table written by one of the streams.
-
-    ``recursive`` lists files in every subfolder without turning folder names
-    into columns, so the schema stays the stored one as trigger folders appear.
-    """
+    """Incremental scan of a folder table written by one of the streams."""
     reader = spark.readStream.schema(schema)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

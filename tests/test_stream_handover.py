@@ -2,19 +2,16 @@
 later writes. All readings are made up for the tests."""
 
 import datetime as dt
-import os
 
 import pytest
 from fixtures import at, reading
 from pyspark.sql import functions as F
 
-from fleetlake.operators.lateness import Progress, batch_cutoffs, progress_after
 from fleetlake.plans import jobs, serving
 from fleetlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from fleetlake.sources.gold_store import GoldStore
 from fleetlake.streaming.jobs import Layout, read_silver, run_gold_behind_silver, run_silver
 from fleetlake.streaming.runner import read_stream_folder
-from fleetlake.streaming.state import TriggerState
 
 
 def arrive(spark, folder, part, *times):
@@ -47,8 +44,6 @@ def test_gold_never_takes_an_uncommitted_silver_write(spark, scratch):
     assert read_silver(spark, layout).count() == 1
     run_gold_behind_silver(spark, layout)
     assert readings_in_gold(spark, scratch) == 1
-    # A commit folder without its row, as a crash while writing it leaves.
-    os.makedirs(f"{TriggerState(spark, layout.state('silver')).commits_path}/trigger=1")
     silver(spark, scratch)
     run_gold_behind_silver(spark, layout)
     run_gold_behind_silver(spark, layout)
@@ -68,13 +63,6 @@ def test_a_clock_far_beyond_year_9999_does_not_stop_the_streams(spark, scratch):
     assert readings_in_gold(spark, scratch) == 3
 
 
-def test_progress_keeps_the_instant_of_a_repeated_local_hour(spark):
-    micros = int(dt.datetime(2024, 11, 3, 6, 30, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    one = spark.range(1).select(F.timestamp_micros(F.lit(micros)).alias("ingestion_time"), F.timestamp_micros(F.lit(micros)).alias("batch_max"))
-    progress = progress_after(batch_cutoffs(one), Progress())
-    assert (progress.batches, progress.prefix_max_last, progress.last_ingestion_time) == (1, micros, micros)
-
-
 def test_reporting_views_show_what_the_stream_writes_later(spark, scratch):
     arrive(spark, scratch, 0, at("10:00:00"))
     silver(spark, scratch)
@@ -82,13 +70,27 @@ def test_reporting_views_show_what_the_stream_writes_later(spark, scratch):
     store = GoldStore(spark, Layout(scratch).gold)
     serving.publish_store(store)
     assert serving.reported_metrics(spark).select("event_count", "window_minutes").collect() == [(1, 5)]
-    store.compact(0)
-    serving.publish_store(store)
+    store.table().compact()
     arrive(spark, scratch, 1, at("10:01:00"), at("10:06:00"))
     silver(spark, scratch)
     run_gold_behind_silver(spark, Layout(scratch))
-    got = {r.window_start.minute: (r.avg_speed, r.event_count) for r in serving.reported_metrics(spark).collect()}
-    assert got == {0: (10.5, 2), 5: (11.0, 1)}
+    wanted = {0: (10.5, 2), 5: (11.0, 1)}
+    for _ in range(2):
+        assert {r.window_start.minute: (r.avg_speed, r.event_count) for r in serving.reported_metrics(spark).collect()} == wanted
+        assert store.table().compact() == 0
+
+
+def test_gold_catches_up_after_spark_has_forgotten_old_triggers(spark, scratch):
+    spark.conf.set("spark.sql.streaming.minBatchesToRetain", "1")
+    try:
+        for part in range(4):
+            arrive(spark, scratch, part, at(f"10:0{part}:00"))
+            silver(spark, scratch)
+            if part in (0, 3):
+                run_gold_behind_silver(spark, Layout(scratch))
+    finally:
+        spark.conf.unset("spark.sql.streaming.minBatchesToRetain")
+    assert readings_in_gold(spark, scratch) == 4
 
 
 def test_reporting_view_over_a_gold_table_shows_later_writes(spark, scratch):

@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 from fleetlake.operators.upsert import fold_snapshot, latest_per_window, replace_upsert
 
@@ -65,11 +66,11 @@ def test_gold_store_compaction_keeps_latest_values(spark, scratch, data_dir):
     store = GoldStore(spark, f"{scratch}/gold")
     store.write_batches(batches.where(f"batch_id <= {cuts[0]}"), 0)
     store.write_batches(batches.where(f"batch_id > {cuts[0]} AND batch_id <= {cuts[1]}"), 1)
-    before = store.current()
-    store.compact(1)
-    assert store.current().exceptAll(before).count() == 0 and before.exceptAll(store.current()).count() == 0
+    before = store.current().collect()
+    assert store.table().compact() == 0
+    assert Counter(store.current().collect()) == Counter(before)
     store.write_batches(batches.where(f"batch_id > {cuts[1]}"), 2)
-    store.compact(2)
+    assert store.table().compact() == 1
     expected = latest_per_window(batches).select(*store.current().columns)
     got = store.current()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
