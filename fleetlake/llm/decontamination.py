@@ -10,7 +10,7 @@ two words compared word by word.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -159,7 +159,29 @@ def overlap_report(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     )
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that contain no benchmark passage, with all their columns."""
-    leaked = benchmark_spans(docs, benchmark, window).where(F.size("spans") > 0).select(F.col("doc_id").alias("leaked_id"))
-    return docs.join(leaked, docs["doc_id"].cast("long") == leaked["leaked_id"], "left_anti")
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = 50_000_000) -> DataFrame:
+    """The documents that contain no benchmark passage, with all their columns.
+
+    Each row is judged where its text is, so nothing is shuffled, and null or repeated
+    ids change nothing. Every further ``block_chars`` of benchmark text cost one more
+    look at the documents that are still clean.
+    """
+    items = benchmark.select(F.lit(None).cast("string"), F.col("text").alias("item_text"))
+    total = items.agg(F.sum(F.length("item_text"))).first()[0] or 0
+    n_blocks = -(-total // block_chars) or 1
+
+    def clean_of(block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        rows = items.where(F.pmod(F.xxhash64("item_text"), F.lit(n_blocks)) == block).collect()
+        shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables = build_tables(shared.value, window)
+            for batch in batches:
+                texts = batch.column(batch.schema.get_field_index("text"))
+                yield batch.filter(pa.array([not scan(split_words(t.as_py()), tables)[0] for t in texts], pa.bool_()))
+
+        return keep
+
+    for block in range(n_blocks):
+        docs = docs.mapInArrow(clean_of(block), docs.schema)
+    return docs

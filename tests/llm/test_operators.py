@@ -160,6 +160,11 @@ def test_benchmark_passages(spark, docs):
     assert one[7]["item_ids"] == ["1"] and [tuple(s) for s in one[7]["spans"]] == [(20, 45)]
     assert one[5]["item_ids"] == ["2"] and not one[0]["spans"] and not one[3]["spans"]
     assert {r["doc_id"] for r in decontamination.without_benchmark_passages(docs, benchmark).collect()} == set(dict(corpus())) - {5, 7}
+    # In blocks, and without ids, the same documents stay, with all their columns.
+    unnamed = docs.withColumn("doc_id", docs["doc_id"] * None)
+    kept = decontamination.without_benchmark_passages(unnamed, benchmark, block_chars=50)
+    assert kept.columns == docs.columns
+    assert Counter(r["text"] for r in kept.collect()) == Counter(t for i, t in corpus() if i not in (5, 7))
 
 
 def test_a_document_with_passages_of_a_named_and_an_unnamed_item(spark):
