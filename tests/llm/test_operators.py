@@ -183,7 +183,9 @@ def test_recurrent_lines(spark):
         assert got[i]["text"] == "\n".join([lines[0], *lines[2:]]) and got[i]["n_dropped_lines"] == 1
 
 
-def test_two_recurrent_lines_with_the_same_length_and_beginning(spark):
+@pytest.mark.parametrize("leaf_lines", [50_000, 5])
+def test_two_recurrent_lines_with_the_same_length_and_beginning(spark, leaf_lines):
+    tree = line_templates.TemplateTree(leaf_lines=leaf_lines)
     notices = [f"this is a notice {prose(seed, 8)}" for seed in (51, 52)]
     people = prose(53, 60).split()
     for other in (15, 30):  # as frequent as the first, and more frequent
@@ -191,10 +193,23 @@ def test_two_recurrent_lines_with_the_same_length_and_beginning(spark):
         lines += [f"this is a notice {prose(200 + i, 8)}" for i in range(40)]
         rows = [(i, f"{prose(300 + i, 12)}\n{line}") for i, line in enumerate(lines)]
         docs = spark.createDataFrame(rows, "doc_id long, text string")
-        got = {r["doc_id"]: r["n_dropped_lines"] for r in line_templates.drop_recurrent_lines(docs).collect()}
+        got = {r["doc_id"]: r["n_dropped_lines"] for r in line_templates.drop_recurrent_lines(docs, tree).collect()}
         assert {i for i, n in got.items() if n} == set(range(15 + other)) - {0, 15}
 
 
+def test_short_lines_need_more_documents_in_a_larger_corpus():
+    tree = line_templates.TemplateTree()
+    assert tree.min_documents(np.array([3, 4, 20]), 50_000).tolist() == [40, 10, 2]
+    assert tree.min_documents(np.array([3, 4, 20]), 1_000_000).tolist() == [400, 100, 2]
+
+
+def test_a_count_of_dropped_lines_in_the_input_is_replaced(spark):
+    rows = [(i, 7, f"{prose(800 + i, 12)}\n{prose(900, 25)}") for i in range(12)]
+    cleaned = line_templates.drop_recurrent_lines(spark.createDataFrame(rows, "doc_id int, n_dropped_lines int, text string"))
+    assert cleaned.columns == ["doc_id", "n_dropped_lines", "text"]
+    assert {r["doc_id"]: r["n_dropped_lines"] for r in cleaned.collect()} == {i: int(i > 0) for i in range(12)}
+
+
 def test_longer_lines_recur_in_fewer_documents(spark):
     long, copied = prose(61, 30), [prose(400 + i, 30) for i in range(4)]
     texts = [f"{prose(500 + i, 60)}\nAll rights reserved.\n{i}\nSo it goes" for i in range(45)]
