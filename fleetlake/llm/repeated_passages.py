@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from fleetlake.llm.storage import join_checked, stored
@@ -177,17 +178,25 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     return found.join(stored(marks, "stretch-marks"), ["prefix", "content"]).select("id", "start", "marks")
 
 
+def repeated_spans(windows: DataFrame) -> DataFrame:
+    """``id, start, end``: the words that repeated windows cover, as separate stretches of each text."""
+    # The windows of a row start less than a window apart, so they cover words without a gap.
+    covered = windows.selectExpr("id", "start + bit_count((marks & -marks) - 1) as start", f"start + length(bin(marks)) - 1 + {WINDOW} as end")
+    before = W.partitionBy("id").orderBy("start", "end").rowsBetween(W.unboundedPreceding, -1)
+    opened = covered.withColumn("new", F.coalesce(F.max("end").over(before) < F.col("start"), F.lit(True)).cast("int"))
+    upto = W.partitionBy("id").orderBy("start", "end").rowsBetween(W.unboundedPreceding, 0)
+    return opened.withColumn("span", F.sum("new").over(upto)).groupBy("id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span")
+
+
 def _drop_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.arange(STRETCH)
     for batch in slices(batches):
         out = []
         for text, marked in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
             words = (text.as_py() or "").encode().split()
             change = np.zeros(len(words) + 1, np.int64)
             for m in marked or ():
-                starts = m["start"] + bits[(m["marks"] >> bits) & 1 == 1]
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + WINDOW, -1)
+                change[m["start"]] += 1
+                change[m["end"]] -= 1
             gone = np.cumsum(change[:-1]) > 0
             kept = b" ".join(words if not gone.any() else [words[i] for i in np.flatnonzero(~gone)])
             out.append((len(words), int(gone.sum()), kept))
@@ -205,8 +214,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     out, doc_id must be unique, and other columns are ignored.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    repeated = stored(repeated_windows(texts), "repeated-windows")
-    marked = repeated.groupBy("id").agg(F.collect_list(F.struct("start", "marks")).alias("marked"))
+    repeated = stored(repeated_spans(repeated_windows(texts)), "repeated-spans")
+    marked = repeated.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("marked"))
     return join_checked(texts, marked, ["id"], "left", repeated.count()).select("id", "text", "marked").mapInArrow(
         _drop_words, "doc_id long, n_words long, n_removed long, kept_text string"
     )
