@@ -111,6 +111,52 @@ def test_similar_sets_share_a_signature():
             assert len(np.intersect1d(shingle_join.signatures(a, frequent)[0], shingle_join.signatures(b, frequent)[0]))
 
 
+def written_rows(monkeypatch):
+    """Rows of each intermediate table that the near-duplicate search writes from now on."""
+    rows, write = defaultdict(list), shingle_join.stored
+
+    def stored(df, name):
+        table = write(df, name)
+        rows[name].append(table.count())
+        return table
+
+    monkeypatch.setattr(shingle_join, "stored", stored)
+    return rows
+
+
+def test_signatures_of_one_document_are_not_written(spark, monkeypatch):
+    rows = written_rows(monkeypatch)
+    docs = spark.createDataFrame([(i, prose(1000 + i, 300)) for i in range(20)], "doc_id long, text string")
+    assert {r["component_id"] for r in shingle_join.near_duplicates(docs).collect()} == set(range(20))
+    assert max(n for counts in rows.values() for n in counts) <= 20
+
+
+@pytest.mark.parametrize("large", [500, 2])
+def test_copies_that_differ_too_much_are_not_compared_in_full(spark, monkeypatch, large):
+    monkeypatch.setattr(shingle_join, "LARGE_GROUP", large)
+    rows = written_rows(monkeypatch)
+    base, texts = prose(5, 150).split(), []
+    for i in range(40):  # a third of the shingles of any two differ, but for one pair
+        copy = list(base)
+        for k in range(6):
+            copy[(25 * k + 7 * i) % 150] = f"changed{i}x{k}"
+        texts.append(" ".join(copy))
+    texts.append(texts[30] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()}
+    assert got == {i: i for i in range(40)} | {40: 30}
+    assert sum(rows["comparisons"]) <= 20
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(6)
+    for n in (0, 1, 30, 3000):
+        both = rng.integers(1, 2**63, n, dtype=np.uint64)
+        a, b = (np.unique(np.append(both, rng.integers(1, 2**63, k, dtype=np.uint64))) for k in (n // 9, n // 7 + 1))
+        x, y = shingle_join.sketches([a, b])
+        assert np.bitwise_count((x ^ y).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+
+
 @pytest.mark.parametrize("tree_size", [20_000, 1])
 def test_repeated_passages(docs, monkeypatch, tree_size):
     monkeypatch.setattr(repeated_passages, "TREE_STRETCHES", tree_size)
