@@ -245,8 +245,14 @@ def test_two_recurrent_lines_with_the_same_length_and_beginning(spark, leaf_line
 
 def test_short_lines_need_more_documents_in_a_larger_corpus():
     tree = line_templates.TemplateTree()
-    assert tree.min_documents(np.array([3, 4, 20]), 50_000).tolist() == [40, 10, 2]
-    assert tree.min_documents(np.array([3, 4, 20]), 1_000_000).tolist() == [400, 100, 2]
+    assert tree.min_documents(np.array([3, 4, 20]), 50_000).tolist() == [60, 15, 2]
+    assert tree.min_documents(np.array([3, 4, 20]), 1_000_000).tolist() == [440, 110, 2]
+
+
+def test_no_corpus_size_changes_the_rule_for_short_lines():
+    tree = line_templates.TemplateTree()
+    least = [int(tree.min_documents(np.array([3]), n)[0]) for n in range(0, 300_001, 50_000)]
+    assert least == [40, 60, 80, 100, 120, 140, 160]
 
 
 def test_a_count_of_dropped_lines_in_the_input_is_replaced(spark):
