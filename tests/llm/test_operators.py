@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -352,3 +353,44 @@ def test_empty_tables(docs):
     assert line_templates.drop_recurrent_lines(none).isEmpty() and quality_rules.verdicts(none).isEmpty()
     assert packing.packed_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).isEmpty()
     assert language_id.identify_held_out(none.withColumn("lang", none["text"])).isEmpty()
+
+
+def test_lines_are_cut_once_however_often_the_text_is_used(spark, capsys):
+    rows = [(i, f"{prose(i, 30)}\n{prose(0, 30)}") for i in range(12)]
+    cleaned = line_templates.drop_recurrent_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    used = cleaned.where("text like '% %'").selectExpr("doc_id", "text", "length(text) as n")
+    used.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r["doc_id"]: r["text"] for r in used.collect()} == {i: text if i == 0 else text.split("\n")[0] for i, text in rows}
+
+
+def test_texts_are_filtered_in_place_if_few_documents_fail(spark, capsys):
+    rows = [(1, prose(1, 80)), (2, "too short"), (3, None), (4, prose(4, 80)), (4, "short copy"), (None, prose(5, 80))]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if Spark took the failed ids for many
+    try:
+        good = quality_rules.good_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+        good.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert {r["doc_id"] for r in good.collect()} == {1, None}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("step, times", [
+    (line_templates._find_lines(line_templates.TemplateTree(), 10_000), 3),
+    (shingle_join._profile, 10),
+    (shingle_join._index(np.zeros(0, np.uint64)), 3),
+    (shingle_join._with_sets, 3),
+])
+def test_memory_of_a_large_batch_is_bounded(step, times):
+    words = prose(1, 20_000).split()
+    texts = [" ".join(words[i : i + 160]) for i in range(10_000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(10_000)), pa.array(texts)], names=["id", "text"])
+    tracemalloc.start()
+    try:
+        for _ in step(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < times * batch.nbytes
+    finally:
+        tracemalloc.stop()
