payload_field_profile: parse each message body's fields once

Symptom: profiling the fields of messages took far more CPU than parsing them; nearly all of it was one scan stage.
Evidence: the filter for messages without an object was moved to the scan, where its condition parsed every body again, up to four times. The schema of every object was also spelled out as text only to see that it is an object.
Fix: the filter is gone, as exploding a missing object gives no rows anyway, and an object is told by its opening brace.
Effect: at 1 GB of input CPU 859 -> 487 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 85 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4239 -> 1913 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 115 -> 59 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 922 -> 376 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 84 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -34,7 +34,8 @@ def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
     # Of a name that repeats within one object, the last value counts.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = parse_messages(messages.withColumn("object", object_fields()), keep=("object",))
-    fields = parsed.where("object IS NOT NULL").lateralJoin(spark.tvf.variant_explode(F.col("object").outer())).where("key IS NOT NULL")
+    # Messages without an object give no rows here. A filter for them would move to the scan and parse each body again.
+    fields = parsed.lateralJoin(spark.tvf.variant_explode(F.col("object").outer())).where("key IS NOT NULL")
     in_schema = F.col("key").isin(*PAYLOAD_FIELDS)
     read = reduce(lambda found, name: found.when(F.col("key") == name, F.col(name).isNotNull()), PAYLOAD_FIELDS, F.when(F.lit(False), False))
     lost = ~F.is_variant_null("value") & ~F.coalesce(read, F.lit(False))

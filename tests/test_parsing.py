@@ -1,6 +1,7 @@
 from fixtures import GOLDEN_MESSAGES, GOLDEN_STAMP, messages_df
 from pyspark.sql import functions as F
 
+from fleetlake.functions.payload import object_fields
 from fleetlake.operators.ingest import parse_messages, to_bronze, unreadable_messages
 from fleetlake.plans.reports import payload_field_profile
 
@@ -100,3 +101,19 @@ def test_field_profile(spark, scratch):
         "fuel_level_pct": (True, 1, 0, 0),
         "latitude": (True, 1, 0, 1),
     }
+
+
+def test_only_single_json_objects_have_fields(spark):
+    objects = ['{"a": 1}', ' \t\r\n{"a": {"b": "}"}} \n', '{"a": [{}, "{"], "a b": null}', "{}"]
+    others = ['"{}"', "[{}]", "[]", "1", "null", "true", '{"a": 1} {"a": 2}', '{"a": 1}, "end"', '{"a": 1', "\f{}", "", None]
+    rows = messages_df(spark, objects + others).select("message_id", F.to_json(object_fields()).alias("fields")).orderBy("message_id").collect()
+    assert [r.fields for r in rows] == ['{"a":1}', '{"a":{"b":"}"}}', '{"a":[{},"{"],"a b":null}', "{}"] + [None] * len(others)
+    invalid = spark.sql("""SELECT CAST(concat('{"a": "', unhex('FF'), '"}') AS BINARY) AS body""")
+    assert invalid.select(object_fields().alias("fields")).first().fields is None
+
+
+def test_field_profile_does_not_parse_bodies_to_filter_them(spark, scratch):
+    messages_df(spark, ['{"speed_kmph": 1}']).write.parquet(f"{scratch}/telemetry_messages.parquet")
+    plan = payload_field_profile(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
