vehicle_encounters: send readings only to later neighbouring cells

Symptom: the search for vehicles that met shuffled several times the size of the readings.
Evidence: every reading was copied to all cells within reach, five on average, although two readings need to meet only once. These copies were 121 of 159 MB.
Fix: a reading goes to its own cell and to those within reach that come after it; the reading at home there is compared with it whichever vehicle it belongs to. Readings without vehicle or time are left out at the scan.
Effect: at 1 GB of input CPU 383 -> 337 s, shuffle 1.88 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 244 -> 277 MB; at 6 GB of input CPU 1436 -> 1264 s, shuffle 11.28 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.17 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 403 -> 357 s, shuffle 1.88 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 244 -> 277 MB.

@@ -75,7 +75,7 @@ def vehicle_trips(spark: SparkSession, root: str) -> DataFrame:
     return trips(tables(spark, root).read("silver_readings"))
 
 
-def _cells(value: Column, size: float, reach: float = 0.0) -> Column:
+def _cells(value: Column, size: float, reach: float) -> Column:
     """The numbers of all cells within ``reach`` of a value."""
     return F.sequence(F.floor((value - reach) / size), F.floor((value + reach) / size))
 
@@ -83,36 +83,40 @@ def _cells(value: Column, size: float, reach: float = 0.0) -> Column:
 def encounters(readings: DataFrame, max_distance: float = MEETING_M, max_gap: timedelta = MEETING_GAP) -> DataFrame:
     """One row per two vehicles that came close: how often, when and how close.
 
-    Space and time are cut into cells. A reading of the first vehicle of a pair stays in
-    its own cell, one of the second is copied to every cell that it can reach, so each
-    two close readings meet in exactly one cell. Busy cells are split: the first side is
-    dealt out over parts, the second goes to each of them.
+    Space and time are cut into cells. A reading visits its own cell and those within its
+    reach that come after it, so each two close readings meet in exactly one cell, where
+    one of them is at home. Busy cells are split: readings at home are dealt out over
+    parts, visits go to each of them.
     """
     spark = readings.sparkSession
     gap = max_gap.total_seconds()
     seconds = F.unix_micros("event_time") / 1e6
-    places = readings.where(is_located()).select(vehicle_key().alias("vehicle"), "event_time", "latitude", "longitude", *[c.alias(a) for c, a in zip([*in_space(), seconds], "xyzt", strict=True)])
+    known = readings.where(is_located()).where("vehicle_id IS NOT NULL AND event_time IS NOT NULL")
+    places = known.select(vehicle_key().alias("vehicle"), "event_time", "latitude", "longitude", *[c.alias(a) for c, a in zip([*in_space(), seconds], "xyzt", strict=True)])
     # A little more than the limits, so that rounding loses nothing.
     reach = dict.fromkeys("xyz", max_distance * 1.0001 + 0.001) | {"t": gap + 0.001}
     sizes = {axis: CELL * reach[axis] for axis in reach}
-
-    def cell_of(reached: bool) -> DataFrame:
-        rows = places
-        for axis in reach:
-            rows = rows.withColumn(axis, F.explode(_cells(F.col(axis), sizes[axis], reach[axis] if reached else 0.0)))
-        return rows.select(F.struct(*reach).alias("cell"), F.struct("vehicle", "event_time", "latitude", "longitude").alias("b" if reached else "a"))
-
-    own, reached = cell_of(False), cell_of(True)
-    busy = own.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL_READINGS).cast("int").alias("parts")).where("parts > 1")
+    home = F.struct(*[F.floor(F.col(axis) / sizes[axis]).alias(axis) for axis in reach])
+    reading = ["vehicle", "event_time", "latitude", "longitude"]
+
+    at_home = places.select(home.alias("cell"), F.struct(*reading).alias("a"))
+    visits = places.withColumn("home", home)
+    for axis in reach:
+        visits = visits.withColumn(axis, F.explode(_cells(F.col(axis), sizes[axis], reach[axis])))
+    visits = visits.withColumn("cell", F.struct(*reach)).where("cell >= home").withColumn("at_home", F.expr("cell = home"))
+    visits = visits.select("cell", F.struct(*reading, "at_home").alias("b"))
+    busy = at_home.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL_READINGS).cast("int").alias("parts")).where("parts > 1")
     busy = write_and_read(busy, f"{run_folder(spark, 'encounters')}/busy")
     parts = F.coalesce("parts", F.lit(1))
-    own = own.join(busy, "cell", "left").select("cell", "a", F.pmod(F.xxhash64("a"), parts).cast("int").alias("part"))
-    reached = reached.join(busy, "cell", "left").select("cell", "b", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    at_home = at_home.join(busy, "cell", "left").select("cell", "a", F.pmod(F.xxhash64("a"), parts).cast("int").alias("part"))
+    visits = visits.join(busy, "cell", "left").select("cell", "b", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
     a, b = F.col("a"), F.col("b")
     metres = great_circle_m(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
     near_in_time = F.abs(F.unix_micros(a["event_time"]) - F.unix_micros(b["event_time"])) <= round(gap * 1e6)
-    close = own.join(reached, ["cell", "part"]).where((a["vehicle"] < b["vehicle"]) & near_in_time & (metres <= max_distance))
-    return close.groupBy(a["vehicle"].alias("vehicle_a"), b["vehicle"].alias("vehicle_b")).agg(
+    # Two readings at home in one cell are joined both ways round; one of them counts.
+    counts = (a["vehicle"] < b["vehicle"]) | ((a["vehicle"] > b["vehicle"]) & ~b["at_home"])
+    close = at_home.join(visits, ["cell", "part"]).where(counts & near_in_time & (metres <= max_distance))
+    return close.groupBy(F.least(a["vehicle"], b["vehicle"]).alias("vehicle_a"), F.greatest(a["vehicle"], b["vehicle"]).alias("vehicle_b")).agg(
         F.count(F.lit(1)).alias("close_pairs"),
         F.min(F.least(a["event_time"], b["event_time"])).alias("first_met"),
         F.max(F.greatest(a["event_time"], b["event_time"])).alias("last_met"),

@@ -73,3 +73,19 @@ def scripted_batches():
 
 def json_body(**fields) -> str:
     return json.dumps(fields)
+
+
+def shuffled_rows(df) -> int:
+    """How many rows a query sends through its shuffles."""
+    df.collect()
+
+    def sent(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return sent(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return sent(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(sent(node.children().apply(i)) for i in range(node.children().size()))
+
+    return sent(df._jdf.queryExecution().executedPlan())

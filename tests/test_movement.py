@@ -6,7 +6,7 @@ import uuid
 from datetime import datetime, timedelta
 
 import pytest
-from fixtures import at
+from fixtures import at, shuffled_rows
 from pyspark.sql import functions as F
 
 from fleetlake.plans import movement, vehicles
@@ -85,6 +85,30 @@ def test_encounters_equal_a_comparison_of_all_readings(spark, monkeypatch, cell_
         assert r.min_distance_m == pytest.approx(min(m[2] for m in met), abs=1e-6)
 
 
+def test_encounters_count_repeated_readings_and_pass_over_incomplete_ones(spark):
+    a, b = ("A", at("10:00:00"), 1.0, 12.0, 77.0), ("B", at("10:01:00"), 1.0, 12.0, 77.0)
+    rows = [a, a, b, b, b, (None, *a[1:]), ("C", None, *a[2:]), (" a", *b[1:])]
+    out = movement.encounters(spark.createDataFrame(rows, READING)).collect()
+    assert [tuple(r)[:3] for r in out] == [("A", "B", 9)]
+    assert not movement.encounters(spark.createDataFrame([], READING)).collect()
+
+
+def test_encounters_send_each_reading_to_few_cells(spark):
+    rng = random.Random(7)
+    rows = [(f"V{i}", at("00:00:00") + timedelta(seconds=rng.uniform(0, 86_400)), 1.0, rng.uniform(-80, 80), rng.uniform(-180, 180)) for i in range(2_000)]
+    rows.append(("V", *rows[0][1:]))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    # So that these few readings are joined like many.
+    spark.conf.set(limit, "10000")
+    try:
+        sent = shuffled_rows(movement.encounters(spark.createDataFrame(rows, READING)))
+    finally:
+        spark.conf.set(limit, before)
+    # Each reading once to be compared, and once to its own cell and to half of the others within reach.
+    assert 2 * len(rows) < sent < 4.5 * len(rows)
+
+
 def check_activity(rows, exact):
     assert {(r.period, r.period_start) for r in rows} == set(exact)
     for r in rows:
