@@ -11,32 +11,18 @@ from fleetlake import config
 COMPARED = ("producer_id", "speed_kmph", "engine_temp_c", "fuel_level_pct", "latitude", "longitude")
 
 
-def _not_all_equal(col: str) -> F.Column:
-    """Within a group: values differ, where NULL equals NULL and NaN equals NaN.
-
-    Mixed NULL and non-NULL differ; otherwise the extremes differ. Spark orders
-    NaN above every number and compares NaN equal to NaN, so min/max handle it.
-    """
-    c = F.col(col)
-    non_null = F.count(c)
-    mixed_null = (non_null > 0) & (non_null < F.count(F.lit(1)))
-    return mixed_null | F.coalesce(F.min(c) != F.max(c), F.lit(False))
-
-
 def duplicate_readings(valid: DataFrame) -> DataFrame:
     """Keys held by two or more valid rows: how often each arrives, in how many
     micro-batches, and whether the copies disagree."""
-    differs = F.lit(False)
-    for c in COMPARED:
-        differs = differs | _not_all_equal(c)
+    # Compared as a whole, NULL equals NULL and NaN equals NaN, so copies are equal if their extremes are.
+    # Most keys have one row, whose two extremes shuffle as little more than one.
+    compared = F.struct(*COMPARED)
     grouped = valid.groupBy(*config.READING_KEY).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("ingestion_time").alias("batches"),
-        differs.alias("differing"),
-    )
-    return grouped.where(F.col("row_count") >= 2).select(
-        "vehicle_id", "event_time", "row_count", F.col("batches").cast("bigint").alias("batches"), "differing"
+        (F.min(compared) != F.max(compared)).alias("differing"),
     )
+    return grouped.where(F.col("row_count") >= 2)
 
 
 def geo_flagged(silver: DataFrame) -> DataFrame:

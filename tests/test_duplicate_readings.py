@@ -1,0 +1,40 @@
+"""Repeated readings and whether their copies disagree. All readings are made up for the tests."""
+
+import pytest
+from fixtures import at, bronze_df, reading
+
+from fleetlake.operators.quality import duplicate_readings
+
+NAN = float("nan")
+FIRST, SECOND = at("11:00:00"), at("11:01:00")
+
+
+@pytest.mark.parametrize(
+    ("changes", "differing"),
+    [
+        ({}, False), ({"producer": "p2"}, True), ({"producer": None}, True), ({"speed": 11}, True), ({"temp": 81}, True),
+        ({"fuel": None}, True), ({"fuel": NAN}, True), ({"lat": -13.0}, True), ({"lon": 77.6}, True),
+    ],
+)
+def test_copies_differ_in_any_column(spark, changes, differing):
+    rows = [reading("A", at("10:00:00"), **{"speed": 10, "stamp": FIRST} | x) for x in ({}, changes, {})]
+    assert [tuple(r)[2:] for r in duplicate_readings(bronze_df(spark, rows)).collect()] == [(3, 1, differing)]
+
+
+def test_missing_values_and_zeros_of_either_sign_are_equal(spark):
+    same = [reading("A", at("10:00:00"), 10, producer=None, fuel=NAN, lat=None, lon=zero, stamp=FIRST) for zero in (0.0, -0.0)]
+    assert [tuple(r)[2:] for r in duplicate_readings(bronze_df(spark, same)).collect()] == [(2, 1, False)]
+
+
+def test_batches_are_counted_once_and_missing_ones_not(spark):
+    stamps = {"A": [FIRST, FIRST, SECOND], "B": [None, None], "C": [None, FIRST], "a": [FIRST]}
+    rows = [reading(vehicle, at("10:00:00"), 10, stamp=s) for vehicle, times in stamps.items() for s in times]
+    out = duplicate_readings(bronze_df(spark, rows)).collect()
+    assert {r.vehicle_id: (r.row_count, r.batches) for r in out} == {"A": (3, 2), "B": (2, 0), "C": (2, 1)}
+    assert not duplicate_readings(bronze_df(spark, [])).collect()
+
+
+def test_copies_are_compared_as_wholes(spark):
+    # Extremes and counts of every single column would make up most of what is shuffled.
+    plan = duplicate_readings(bronze_df(spark, [reading("A", at("10:00:00"), 10)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partial_min(") == plan.count("partial_max(") == 1
